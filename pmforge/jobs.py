@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmforge import params
-from pmforge.operators import actuals, crews, recurrence, schedules, sequences
+from pmforge.operators import actuals, bookings, crews, recurrence, schedules, sequences, status
 from pmforge.plans import forecast, lookahead, register
 from pmforge.sources.tables import code, load_tables, normalise_codes, read_table
 
@@ -226,6 +226,68 @@ def average_actual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return actuals.average_actual_hours(t["labtrans"], t["workorder"])
 
 
+def voided_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per work order, bookings voided by a missing hour column."""
+    return bookings.voided_bookings(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def hot_work_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty work orders with the most booked work hours."""
+    return bookings.hot_work_orders(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def top_schedules_by_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty schedules with the most completed work orders."""
+    return bookings.top_schedules_by_orders(_tables(spark, tables_dir, "workorder")["workorder"])
+
+
+def monthly_actual_hours_by_craft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work hours per craft and calendar month."""
+    return bookings.monthly_actual_hours_by_craft(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def overtime_share_by_craft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of overtime hours per craft."""
+    return bookings.overtime_share_by_craft(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def labour_by_worker_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours, work orders and late entries per worker and month."""
+    return bookings.labour_by_worker_month(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def orphan_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings that name a work order that does not exist."""
+    return bookings.orphan_bookings(
+        read_table(spark, tables_dir, "labtrans"), _tables(spark, tables_dir, "workorder")["workorder"]
+    )
+
+
+def duplicate_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings loaded more than once."""
+    return bookings.duplicate_bookings(read_table(spark, tables_dir, "labtrans"))
+
+
+def late_bookings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings entered more than a week after the work."""
+    return bookings.late_bookings(read_table(spark, tables_dir, "labtrans"))
+
+
+# -- status history --------------------------------------------------------------
+
+
+def schedule_status_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each schedule's status at the run date."""
+    return status.schedule_status_asof(
+        _tables(spark, tables_dir, "pmstatus")["pmstatus"], params.DEFAULT_AS_OF
+    )
+
+
+def status_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes per year and resulting status."""
+    return status.status_change_counts(read_table(spark, tables_dir, "pmstatus"))
+
+
 # -- reports -------------------------------------------------------------------------
 
 
