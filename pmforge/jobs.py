@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmforge import params
-from pmforge.operators import actuals, bookings, crews, recurrence, schedules, sequences, status
+from pmforge.operators import (
+    actuals,
+    bookings,
+    crews,
+    hierarchy,
+    history,
+    recurrence,
+    schedules,
+    sequences,
+    status,
+)
 from pmforge.plans import forecast, lookahead, register
 from pmforge.sources.tables import code, load_tables, normalise_codes, read_table
 
@@ -352,3 +362,44 @@ def stored_vs_computed_forecast(spark: SparkSession, tables_dir: str) -> DataFra
 def schedule_register(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register of top-level schedules of the plant groups."""
     return register.schedule_register(_tables(spark, tables_dir, "pm", "locations", "jobplan"))
+
+
+# -- hierarchies and history comparisons -------------------------------------------
+
+
+def hierarchy_root_ancestor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root schedule, depth and chain status of every schedule."""
+    return hierarchy.root_ancestors(_tables(spark, tables_dir, "pm")["pm"])
+
+
+def hierarchy_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored forecast hierarchy against the computed root ancestors."""
+    t = _tables(spark, tables_dir, "pm", "pmforecastjp")
+    return hierarchy.hierarchy_consistency(t["pm"], t["pmforecastjp"])
+
+
+def hierarchy_hours_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Durations and yearly hours rolled up to each root schedule."""
+    return hierarchy.hierarchy_hours_rollup(_tables(spark, tables_dir, "pm")["pm"])
+
+
+def _averages(t: dict[str, DataFrame]) -> DataFrame:
+    return actuals.average_actual_hours(t["labtrans"], t["workorder"])
+
+
+def plan_vs_actual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned hours per occurrence of active schedules against their history."""
+    t = _tables(spark, tables_dir, "pm", "jobplan", "joblabor", "labtrans", "workorder")
+    return history.plan_vs_actual_hours(t["pm"], t["jobplan"], t["joblabor"], _averages(t))
+
+
+def schedules_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active preventive schedules with no completed-work average."""
+    t = _tables(spark, tables_dir, "pm", "labtrans", "workorder")
+    return history.schedules_without_history(t["pm"], _averages(t))
+
+
+def pm_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work orders raised and completed per schedule and year against the yearly rate."""
+    t = _tables(spark, tables_dir, "workorder", "pm")
+    return history.pm_compliance(t["workorder"], t["pm"])
