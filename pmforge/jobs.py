@@ -22,8 +22,11 @@ from pmforge.operators import (
     schedules,
     sequences,
     status,
+    validation,
 )
 from pmforge.plans import forecast, lookahead, register
+from pmforge.session import scratch_folder
+from pmforge.sources.sinks import write_table
 from pmforge.sources.tables import code, load_tables, normalise_codes, read_table
 
 _P = params.ForecastParams()
@@ -403,3 +406,22 @@ def pm_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Work orders raised and completed per schedule and year against the yearly rate."""
     t = _tables(spark, tables_dir, "workorder", "pm")
     return history.pm_compliance(t["workorder"], t["pm"])
+
+
+# -- input checks ------------------------------------------------------------------
+
+VALIDATED_TABLES = ("pm", "locations", "jobplan", "joblabor", "pmsequence", "workorder", "labtrans")
+
+
+def input_validation_report(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rows failing each integrity check, written as a table and read back.
+
+    The report is written to ``output_dir``, or to a fresh folder under the
+    session's shared checkpoint folder when none is given.
+    """
+    raw = {name: read_table(spark, tables_dir, name) for name in VALIDATED_TABLES}
+    report = validation.input_validation_report(raw)
+    target = output_dir or scratch_folder(spark, "input_validation_report")
+    return write_table(report, target)
