@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pmforge import params
+from pmforge import params, streaming
 from pmforge.operators import (
     actuals,
     bookings,
@@ -26,8 +26,9 @@ from pmforge.operators import (
 )
 from pmforge.plans import forecast, lookahead, register
 from pmforge.session import scratch_folder
-from pmforge.sources.sinks import write_table
-from pmforge.sources.tables import code, load_tables, normalise_codes, read_table
+from pmforge.sources.sinks import read_upserted, write_table
+from pmforge.sources.streams import stream_table
+from pmforge.sources.tables import SCHEMAS, code, load_tables, normalise_codes, read_table
 
 _P = params.ForecastParams()
 
@@ -425,3 +426,69 @@ def input_validation_report(
     report = validation.input_validation_report(raw)
     target = output_dir or scratch_folder(spark, "input_validation_report")
     return write_table(report, target)
+
+
+# -- streams ---------------------------------------------------------------------
+#
+# Each job below runs its streaming query over the files present now (a
+# trigger that works off everything available and stops) into a fresh folder
+# under the shared checkpoint folder, then returns a scan of the result
+# table. A deployment runs the same functions of pmforge.streaming with
+# fixed folders and a continuous trigger.
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_folder(spark, f"streams/{name}")
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def streaming_bookings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each streamed booking appended once to a clean booking table."""
+    table, checkpoint = _stream_folders(spark, "bookings_dedup")
+    stream = stream_table(spark, tables_dir, "labtrans")
+    streaming.run_available(streaming.clean_bookings(stream, table, checkpoint))
+    return spark.read.schema(SCHEMAS["labtrans"]).parquet(table)
+
+
+def streaming_late_booking_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per streamed booking entered more than a week after the work."""
+    table, checkpoint = _stream_folders(spark, "late_booking_alerts")
+    stream = stream_table(spark, tables_dir, "labtrans")
+    streaming.run_available(streaming.booking_alerts(stream, table, checkpoint))
+    return spark.read.parquet(table)
+
+
+def streaming_work_order_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-work-order booked hours kept current from the booking stream."""
+    table, checkpoint = _stream_folders(spark, "work_order_hours")
+    stream = stream_table(spark, tables_dir, "labtrans")
+    streaming.run_available(streaming.work_order_hours(stream, table, checkpoint))
+    return read_upserted(spark, table, ("refwo",))
+
+
+def streaming_schedule_actuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-schedule average actual hours kept current from the booking stream."""
+    table, checkpoint = _stream_folders(spark, "schedule_actuals")
+    totals = table + "_work_orders"
+    stream = stream_table(spark, tables_dir, "labtrans")
+    workorder = _tables(spark, tables_dir, "workorder")["workorder"]
+    streaming.run_available(
+        streaming.schedule_actuals(stream, workorder, totals, table, checkpoint)
+    )
+    return read_upserted(spark, table, ("pmnum",))
+
+
+def streaming_daily_hours_by_craft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily work hours per craft from the booking stream, late bookings included."""
+    table, checkpoint = _stream_folders(spark, "daily_hours_by_craft")
+    stream = stream_table(spark, tables_dir, "labtrans")
+    streaming.run_available(streaming.daily_hours_by_craft(stream, table, checkpoint))
+    return read_upserted(spark, table, ("day", "craft"))
+
+
+def streaming_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every schedule's latest status from the stream of status changes."""
+    table, checkpoint = _stream_folders(spark, "latest_status")
+    stream = stream_table(spark, tables_dir, "pmstatus")
+    streaming.run_available(streaming.latest_status(stream, table, checkpoint))
+    return read_upserted(spark, table, ("pmnum",))

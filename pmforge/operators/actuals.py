@@ -56,7 +56,11 @@ def work_order_hours(labtrans: DataFrame, since: dt.date = params.ACTUALS_SINCE)
 
 def average_actual_hours_from_totals(totals: DataFrame, workorder: DataFrame) -> DataFrame:
     """Mean work-order total per schedule, rounded half away from zero to 4 places."""
-    orders = completed_work_orders(workorder).select("wonum", "pmnum")
+    return average_hours_per_order(totals, completed_work_orders(workorder).select("wonum", "pmnum"))
+
+
+def average_hours_per_order(totals: DataFrame, orders: DataFrame) -> DataFrame:
+    """Mean of the work-order totals of each schedule's ``(wonum, pmnum)`` orders."""
     joined = totals.join(orders, totals["refwo"] == orders["wonum"])
     agg = joined.groupBy("pmnum").agg(
         F.count("total_hrs").alias("orders"),

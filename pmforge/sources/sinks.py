@@ -18,3 +18,47 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+# -- keyed tables kept current by a stream ------------------------------------
+#
+# A streaming aggregation in update mode emits, per micro-batch, the new value
+# of every key it touched. Plain parquet cannot update rows in place, so such a
+# table is kept as a log: each micro-batch's changed rows go into their own
+# ``upsert_batch=<id>`` folder, and readers take each key's row from its
+# greatest batch. Writing a batch overwrites only its own folder, so a batch
+# that Spark replays after a failure rewrites the same rows and nothing is
+# counted twice. A table format with ``MERGE`` would replace this.
+
+UPSERT_BATCH = "upsert_batch"
+
+
+def upsert_batch_writer(path: str):
+    """A ``foreachBatch`` function storing each batch's changed rows under ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/{UPSERT_BATCH}={batch_id}")
+
+    return write
+
+
+def create_upsert_table(spark, path: str, schema) -> None:
+    """Give an upserted table an empty first batch, so it can be read before any data."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{UPSERT_BATCH}=-1")
+
+
+def read_upserted(spark, path: str, keys: tuple[str, ...]) -> DataFrame:
+    """Current rows of an upserted table: per key, the row of its latest batch.
+
+    A NULL key is a key like any other. The read is one aggregation on the
+    keys, partial before the shuffle, so a key updated in many batches is
+    folded where its rows are stored.
+    """
+    from pyspark.sql import functions as F
+
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != UPSERT_BATCH]
+    latest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(UPSERT_BATCH)).alias("_row")
+    )
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
