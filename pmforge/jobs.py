@@ -16,6 +16,7 @@ from pmforge.operators import (
     actuals,
     bookings,
     crews,
+    estimates,
     hierarchy,
     history,
     recurrence,
@@ -492,3 +493,31 @@ def streaming_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = stream_table(spark, tables_dir, "pmstatus")
     streaming.run_available(streaming.latest_status(stream, table, checkpoint))
     return read_upserted(spark, table, ("pmnum",))
+
+
+# -- estimates and timesheet review ----------------------------------------------
+
+
+def approx_distinct_workers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct workers booking work time, per month."""
+    return estimates.approx_distinct_workers_by_month(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def approx_booking_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate hour quantiles per booking, per craft."""
+    return estimates.approx_booking_hours_quantiles(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def approx_top_work_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Work orders drawing a large share of work bookings."""
+    return estimates.approx_top_work_orders(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def sampled_hours_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly work hours estimated from a one-percent sample of bookings."""
+    return estimates.sampled_hours_estimate(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+def booking_hours_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings with hours far from what is usual for their craft."""
+    return bookings.booking_hours_outliers(_tables(spark, tables_dir, "labtrans")["labtrans"])

@@ -175,3 +175,48 @@ def late_bookings(labtrans_raw: DataFrame) -> DataFrame:
     )
     days = F.floor(entry_delay_micros() / F.lit(86_400_000_000)).cast("int")
     return per.select("labtransid", "laborcode", "refwo", "transdate", "enterdate", days.alias("days_late"))
+
+
+def lower_median(values: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Per ``group``, the value at position ceil(n / 2) in ascending order (exact).
+
+    Rows are first counted per distinct ``(group, value)``; the running count
+    then walks the distinct values of each group, not its rows. Booked hours
+    take few distinct values (quarter hours), so even a craft holding a third
+    of all bookings is a short list here.
+    """
+    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    running = Window.partitionBy(group).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    walked = counts.withColumns(
+        {"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(Window.partitionBy(group))}
+    )
+    return (
+        walked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
+        .groupBy(group)
+        .agg(F.min(value).alias(name))
+    )
+
+
+def booking_hours_outliers(labtrans: DataFrame, spread: int = 5) -> DataFrame:
+    """Bookings whose hours lie more than ``spread`` median absolute deviations from
+    the craft's median (each booking once; crafts with no deviation are skipped)."""
+    per = per_booking(
+        work_time(labtrans), ["craft"], {"hours": hours_sum_nulls_as_zero()}
+    ).withColumn("hours", F.col("hours").cast("decimal(38,4)"))
+    medians = lower_median(per, "craft", "hours", "median").withColumnRenamed("craft", "_k")
+    with_median = per.join(medians, per["craft"].eqNullSafe(medians["_k"])).drop("_k")
+    deviations = with_median.withColumn("_dev", F.abs(F.col("hours") - F.col("median")))
+    mads = lower_median(deviations, "craft", "_dev", "mad").withColumnRenamed("craft", "_k")
+    scored = deviations.join(mads, deviations["craft"].eqNullSafe(mads["_k"])).select(
+        "labtransid",
+        "craft",
+        "hours",
+        F.col("median").cast("decimal(38,4)").alias("median"),
+        F.col("mad").cast("decimal(38,4)").alias("mad"),
+    )
+    far = (F.col("hours") > F.col("median") + spread * F.col("mad")) | (
+        F.col("hours") < F.col("median") - spread * F.col("mad")
+    )
+    return scored.where((F.col("mad") > 0) & far)

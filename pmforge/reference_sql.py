@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("operators", "plans")
+_FOLDERS = ("operators", "plans", "streaming")
 
 
 def reference_queries() -> dict[str, str]:
