@@ -19,6 +19,7 @@ from pmforge.operators import (
     estimates,
     hierarchy,
     history,
+    models,
     recurrence,
     schedules,
     sequences,
@@ -521,3 +522,37 @@ def sampled_hours_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def booking_hours_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bookings with hours far from what is usual for their craft."""
     return bookings.booking_hours_outliers(_tables(spark, tables_dir, "labtrans")["labtrans"])
+
+
+# -- learned models --------------------------------------------------------------
+
+
+def actual_hours_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted labour hours of completed orders raised after the training cut-off."""
+    t = _tables(spark, tables_dir, "workorder", "labtrans", "pm", "jobplan", "joblabor")
+    examples = models.hours_examples(
+        t["workorder"],
+        actuals.work_order_hours(t["labtrans"]),
+        t["pm"],
+        crews.crew_profile(t["jobplan"], t["joblabor"]),
+    )
+    return models.actual_hours_regression(examples)
+
+
+def work_order_completion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancellation probability of orders raised after the training cut-off."""
+    t = _tables(spark, tables_dir, "workorder", "pm")
+    return models.work_order_completion_classifier(
+        models.cancellation_examples(t["workorder"], t["pm"])
+    )
+
+
+def schedule_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedules grouped by workload profile, to standardise plans and crews."""
+    t = _tables(spark, tables_dir, "pm", "jobplan", "joblabor", "workorder", "labtrans")
+    profiles = models.workload_profiles(
+        t["pm"],
+        crews.crew_profile(t["jobplan"], t["joblabor"]),
+        actuals.average_actual_hours(t["labtrans"], t["workorder"]),
+    )
+    return models.schedule_clustering(profiles)
