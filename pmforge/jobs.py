@@ -26,7 +26,7 @@ from pmforge.operators import (
     status,
     validation,
 )
-from pmforge.plans import forecast, lookahead, register
+from pmforge.plans import forecast, levelling, lookahead, register
 from pmforge.session import scratch_folder
 from pmforge.sources.sinks import read_upserted, write_table
 from pmforge.sources.streams import stream_table
@@ -327,6 +327,16 @@ def craft_demand_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.craft_demand_by_week(_forecast_tables(spark, tables_dir), _P)
 
 
+def workload_levelling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast occurrences moved within their slack to flatten weekly craft demand."""
+    hours = forecast.craft_hours(_forecast_tables(spark, tables_dir), _P)
+    contributions = hours.select(
+        "pmnum", "counter", "occurrence_date", levelling.slack_days().alias("slack_days"),
+        "craft", "hours",
+    )
+    return levelling.level_workload(levelling.lead_craft_items(contributions))
+
+
 def daily_crew_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast headcount per craft and day."""
     return forecast.daily_crew_requirements(_forecast_tables(spark, tables_dir), _P)

@@ -237,6 +237,18 @@ def _craft_contributions(t: Mapping[str, DataFrame], p: params.ForecastParams) -
     return effective_occurrences(t, p).join(plan_crafts, "effective_jp")
 
 
+def craft_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
+    """Planned hours of every occurrence per craft line of its effective plan.
+
+    Columns: ``pmnum``, ``counter``, ``occurrence_date``, ``frequency``,
+    ``frequnit``, ``craft``, ``hours``.
+    """
+    hours = (F.col("total_qty") * F.coalesce(F.col("estdur"), F.lit(0))).cast("double")
+    return _craft_contributions(t, p).select(
+        "pmnum", "counter", "occurrence_date", "frequency", "frequnit", "craft", hours.alias("hours")
+    )
+
+
 def craft_demand_by_week(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Forecast labour hours per craft per week (weeks start on Monday)."""
     rows = _craft_contributions(t, p)
