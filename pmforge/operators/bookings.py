@@ -177,24 +177,44 @@ def late_bookings(labtrans_raw: DataFrame) -> DataFrame:
     return per.select("labtransid", "laborcode", "refwo", "transdate", "enterdate", days.alias("days_late"))
 
 
-def lower_median(values: DataFrame, group: str, value: str, name: str) -> DataFrame:
+MEDIAN_BUCKETS = 256
+
+
+def lower_median(
+    values: DataFrame, group: str, value: str, name: str, buckets: int = MEDIAN_BUCKETS
+) -> DataFrame:
     """Per ``group``, the value at position ceil(n / 2) in ascending order (exact).
 
-    Rows are first counted per distinct ``(group, value)``; the running count
-    then walks the distinct values of each group, not its rows. Booked hours
-    take few distinct values (quarter hours), so even a craft holding a third
-    of all bookings is a short list here.
+    Rows are first counted per distinct ``(group, value)``. A quantile sketch
+    of each group's distinct values then cuts them into ``buckets`` ranges of
+    about equal size; the running count walks the bucket totals of a group
+    (at most ``buckets`` rows) and then the values inside one bucket, so no
+    window ever holds a whole group, however many rows or distinct values a
+    craft has.
     """
     counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy(group).orderBy(value).rowsBetween(
+    cuts = counts.groupBy(F.col(group).alias("_g")).agg(
+        F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_cuts"),
+        F.sum("_c").alias("_n"),
+    )
+    c = counts.join(cuts, counts[group].eqNullSafe(cuts["_g"])).select(
+        "_g", value, "_c", "_n",
+        F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_b"),
+    )
+    totals = c.groupBy("_g", "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(
+        F.col("_g").alias("_sg"), F.col("_b").alias("_sb"),
+        F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_start"),
+    )
+    c = c.join(starts, c["_g"].eqNullSafe(starts["_sg"]) & (c["_b"] == starts["_sb"]))
+    within = Window.partitionBy("_g", "_b").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    walked = counts.withColumns(
-        {"_cum": F.sum("_c").over(running), "_n": F.sum("_c").over(Window.partitionBy(group))}
-    )
+    walked = c.withColumn("_cum", F.col("_start") + F.sum("_c").over(within))
     return (
         walked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2))
-        .groupBy(group)
+        .groupBy(F.col("_g").alias(group))
         .agg(F.min(value).alias(name))
     )
 
