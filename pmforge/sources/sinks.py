@@ -47,16 +47,21 @@ def create_upsert_table(spark, path: str, schema) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/{UPSERT_BATCH}=-1")
 
 
-def read_upserted(spark, path: str, keys: tuple[str, ...]) -> DataFrame:
+def read_upserted(
+    spark, path: str, keys: tuple[str, ...], only: DataFrame | None = None
+) -> DataFrame:
     """Current rows of an upserted table: per key, the row of its latest batch.
 
     A NULL key is a key like any other. The read is one aggregation on the
     keys, partial before the shuffle, so a key updated in many batches is
-    folded where its rows are stored.
+    folded where its rows are stored. With ``only`` (a DataFrame of key
+    columns), rows of other keys are dropped before that aggregation.
     """
     from pyspark.sql import functions as F
 
     log = spark.read.parquet(path)
+    if only is not None:
+        log = log.join(only.select(*keys).distinct(), list(keys), "left_semi")
     values = [c for c in log.columns if c not in keys and c != UPSERT_BATCH]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col(UPSERT_BATCH)).alias("_row")
