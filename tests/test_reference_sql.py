@@ -19,6 +19,7 @@ RENAMED = {"normalise_codes": jobs.normalise_schedule_codes}
 
 ORDERED = {
     "occurrence_forecast": ["pm_rc", "pm_number", "occurrence_date"],
+    "workshop_lookahead": ["workgroup", "facility", "craft"],
 }
 
 LARGER = ("occurrence_forecast", "schedule_register", "average_actual_hours", "hot_work_orders")
