@@ -1,0 +1,7 @@
+-- over: occurrence_forecast
+-- Monthly forecast occurrences and hours per cost centre.
+SELECT pm_rc, CAST(date_trunc('month', occurrence_date) AS DATE) AS month, count(*) AS occurrences,
+       CAST(sum(forecast_scheduled_hrs) AS DECIMAL(28,2)) AS scheduled_hrs,
+       CAST(sum(forecast_avg_actual_hrs) AS DECIMAL(28,2)) AS blended_hrs
+FROM occurrence_forecast
+GROUP BY 1, 2

@@ -1,0 +1,9 @@
+-- over: occurrence_forecast
+-- Forecast occurrences and hours per location and year.
+SELECT pm_location, CAST(year(occurrence_date) AS INTEGER) AS year,
+       max(pm_location_description) AS location_description, count(*) AS occurrences,
+       count(DISTINCT pm_number) AS schedules,
+       CAST(sum(forecast_scheduled_hrs) AS DECIMAL(28,2)) AS scheduled_hrs,
+       CAST(sum(forecast_avg_actual_hrs) AS DECIMAL(28,2)) AS blended_hrs
+FROM occurrence_forecast
+GROUP BY 1, 2

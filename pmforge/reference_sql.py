@@ -15,12 +15,27 @@ from importlib import resources
 _FOLDERS = ("operators", "plans", "streaming")
 
 
+_OVER = "-- over: "
+
+
 def reference_queries() -> dict[str, str]:
-    """Map of job name to its reference SQL text."""
-    out: dict[str, str] = {}
+    """Map of job name to its reference SQL text.
+
+    A file whose first line is ``-- over: <name>`` reads the result of the
+    reference SQL of ``<name>`` as a table of that name; it is run with that
+    SQL as a common table expression.
+    """
+    raw: dict[str, str] = {}
     root = resources.files("pmforge")
     for folder in _FOLDERS:
         for entry in sorted(root.joinpath(folder).iterdir(), key=lambda e: e.name):
             if entry.name.endswith(".sql"):
-                out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+                raw[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    out = {}
+    for name, text in raw.items():
+        first = text.splitlines()[0] if text else ""
+        if first.startswith(_OVER):
+            base = first[len(_OVER):].strip()
+            text = f"WITH {base} AS (\n{raw[base]}\n)\n{text}"
+        out[name] = text
     return out
