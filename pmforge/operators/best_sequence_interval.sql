@@ -1,0 +1,3 @@
+-- stages: occurrence_forecast
+-- The largest firing sequence interval of each occurrence.
+SELECT pmnum, CAST(counter AS INTEGER) AS counter, CAST(best_ival AS INTEGER) AS best_interval FROM best

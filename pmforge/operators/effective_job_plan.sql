@@ -1,0 +1,5 @@
+-- stages: occurrence_forecast
+-- The plan each occurrence uses: the largest firing rule's plan, else the default plan.
+SELECT pmnum, CAST(counter AS INTEGER) AS counter, occurrence_date, default_jp, estdur,
+       CAST(sequence_interval AS INTEGER) AS sequence_interval, effective_jp
+FROM occ_plan

@@ -1,0 +1,3 @@
+-- stages: occurrence_forecast
+-- Dated occurrences of every eligible schedule from the run date to the horizon.
+SELECT pmnum, CAST(counter AS INTEGER) AS counter, occurrence_date, default_jp, estdur FROM occ

@@ -1,0 +1,5 @@
+-- stages: occurrence_forecast
+-- Every sequence rule whose interval divides an occurrence's counter.
+SELECT o.pmnum, CAST(o.counter AS INTEGER) AS counter, s.ival AS "interval", s.jpnum AS rule_jp
+FROM (SELECT DISTINCT pmnum, counter FROM occ WHERE counter IS NOT NULL) o
+JOIN seq s ON s.pmnum = o.pmnum AND s.ival IS NOT NULL AND s.ival <> 0 AND o.counter % s.ival = 0

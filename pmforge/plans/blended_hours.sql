@@ -1,0 +1,6 @@
+-- stages: occurrence_forecast
+-- Forecast hours per occurrence: the historical average where there is one, else planned hours.
+SELECT pmnum, CAST(counter AS INTEGER) AS counter, occurrence_date,
+       CAST(sched_raw AS DECIMAL(18,2)) AS scheduled_hrs, avg_hrs AS avg_actual_hrs,
+       CAST(coalesce(avg_hrs, sched_raw) AS DECIMAL(18,2)) AS blended_hrs
+FROM hours

@@ -1,0 +1,9 @@
+-- stages: occurrence_forecast
+-- Forecast labour hours per craft per week, weeks starting on Monday.
+SELECT CAST(date_trunc('week', op.occurrence_date) AS DATE) AS week_start, b.craft,
+       count(DISTINCT (op.pmnum, op.counter, op.occurrence_date)) AS occurrences,
+       CAST(sum(b.total_qty * coalesce(op.estdur, 0)) AS DOUBLE) AS hours
+FROM occ_plan op
+JOIN jp j ON j.jpnum = op.effective_jp AND j.status = 'ACTIVE'
+JOIN by_craft b ON b.jobplanid = j.jobplanid
+GROUP BY 1, 2

@@ -1,0 +1,9 @@
+-- stages: occurrence_forecast
+-- Headcount needed per craft on each forecast day.
+SELECT CAST(op.occurrence_date AS DATE) AS day, b.craft,
+       count(DISTINCT (op.pmnum, op.counter)) AS occurrences,
+       CAST(sum(b.total_qty) AS DECIMAL(38,4)) AS headcount
+FROM occ_plan op
+JOIN jp j ON j.jpnum = op.effective_jp AND j.status = 'ACTIVE'
+JOIN by_craft b ON b.jobplanid = j.jobplanid
+GROUP BY 1, 2

@@ -1,0 +1,6 @@
+-- stages: occurrence_forecast
+-- Planned hours of each occurrence from its effective plan's headcount and the schedule's duration.
+SELECT pmnum, CAST(counter AS INTEGER) AS counter, occurrence_date, default_jp, effective_jp,
+       CAST(sequence_interval AS INTEGER) AS sequence_interval,
+       CAST(labor_qty AS DECIMAL(38,4)) AS labor_qty, CAST(sched_raw AS DECIMAL(18,2)) AS scheduled_hrs
+FROM hours

@@ -16,6 +16,10 @@ _FOLDERS = ("operators", "plans", "streaming")
 
 
 _OVER = "-- over: "
+# A file starting ``-- stages: <name>`` selects from the common table
+# expressions of ``<name>``'s SQL: it replaces that SQL's final SELECT.
+_STAGES = "-- stages: "
+_FINAL_SELECT = "\nSELECT\n"
 
 
 def reference_queries() -> dict[str, str]:
@@ -23,7 +27,8 @@ def reference_queries() -> dict[str, str]:
 
     A file whose first line is ``-- over: <name>`` reads the result of the
     reference SQL of ``<name>`` as a table of that name; it is run with that
-    SQL as a common table expression.
+    SQL as a common table expression. A file whose first line is
+    ``-- stages: <name>`` reads the intermediate stages of that SQL instead.
     """
     raw: dict[str, str] = {}
     root = resources.files("pmforge")
@@ -37,5 +42,8 @@ def reference_queries() -> dict[str, str]:
         if first.startswith(_OVER):
             base = first[len(_OVER):].strip()
             text = f"WITH {base} AS (\n{raw[base]}\n)\n{text}"
+        elif first.startswith(_STAGES):
+            base = raw[first[len(_STAGES):].strip()]
+            text = base[: base.rindex(_FINAL_SELECT)] + "\n" + text
         out[name] = text
     return out
