@@ -1,0 +1,18 @@
+-- stages: occurrence_forecast
+-- Stored and recomputed occurrences reconciled day by day over the look-ahead window.
+, comp AS (
+  SELECT DISTINCT pmnum, CAST(occurrence_date AS DATE) AS day FROM candidates
+  WHERE occurrence_date >= TIMESTAMP '2026-09-02 00:00:00'
+    AND occurrence_date < TIMESTAMP '2027-09-02 00:00:00'
+    AND (firstdate IS NULL OR occurrence_date >= firstdate)
+    AND (frequnit <> 'DAYS' OR coalesce(CASE dayofweek(occurrence_date)
+          WHEN 0 THEN sunday WHEN 1 THEN monday WHEN 2 THEN tuesday WHEN 3 THEN wednesday
+          WHEN 4 THEN thursday WHEN 5 THEN friday WHEN 6 THEN saturday END, 0) = 1)
+), stor AS (
+  SELECT DISTINCT upper(rtrim(pmnum)) AS pmnum, CAST(forecastdate AS DATE) AS day FROM pmforecast
+  WHERE forecastdate >= TIMESTAMP '2026-09-02 00:00:00' AND forecastdate < TIMESTAMP '2027-09-02 00:00:00'
+)
+SELECT coalesce(s.pmnum, c.pmnum) AS pmnum, coalesce(s.day, c.day) AS day,
+       CASE WHEN s.pmnum IS NOT NULL AND c.pmnum IS NOT NULL THEN 'BOTH'
+            WHEN s.pmnum IS NOT NULL THEN 'STORED_ONLY' ELSE 'COMPUTED_ONLY' END AS status
+FROM stor s FULL OUTER JOIN comp c ON s.pmnum = c.pmnum AND s.day = c.day
