@@ -16,6 +16,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    # Scan splits of 256 MB keep the booking table's tasks few and long enough;
+    # shuffles start from many partitions and adaptive execution merges them
+    # towards 128 MB, so one setting suits both small and 100 TB inputs.
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     # Streaming state (deduplicated booking ids, open aggregates) can outgrow
     # executor memory; RocksDB keeps it on local disk, backed up to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass":
