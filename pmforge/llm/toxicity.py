@@ -15,8 +15,6 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +31,10 @@ TERM_BITS = 30
 # Words remembered with their terms in each Python worker.
 MAX_CACHED_WORDS = 500_000
 TOXIC_SCORE = 0.7
+FACTORS = 4
+STEPS = 300
+LEARNING_RATE = 0.2
+PENALTY = 1e-6
 
 
 def word_terms(word: bytes) -> tuple[int, int]:
@@ -64,6 +66,14 @@ def _term_finder(keep: dict[int, int] | None = None) -> Callable[[bytes | None],
     return find
 
 
+def _signature(terms: np.ndarray) -> np.ndarray:
+    """Three min-hashes, which texts with nearly the same terms share as a rule and others hardly ever."""
+    if not len(terms):
+        return terms
+    mixed = terms.astype(np.uint64)[:, None] * np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint64)
+    return (mixed % np.uint64((1 << 31) - 1)).min(0).astype(np.int32)
+
+
 class FactorizationMachine:
     """Probability of the toxic label, given the numbers of the terms present."""
 
@@ -77,20 +87,54 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[present].sum() + pairs / 2, -500, 500))))
 
 
+def _fit(present: np.ndarray, label: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, weights and factors that minimise the log loss, by gradient descent (Adam)."""
+    n, width = present.shape
+    rate = label.mean()
+    factors = np.random.default_rng(0).normal(0, 0.01, (width, FACTORS))
+    # One row per term (weight, then factors), and a last row for the intercept.
+    params = np.vstack([np.column_stack([np.zeros(width), factors]), np.zeros(1 + FACTORS)]).astype(np.float32)
+    params[-1, 0] = np.log(rate / (1 - rate))
+    mean, square = np.zeros_like(params), np.zeros_like(params)
+    for step in range(1, STEPS + 1):
+        weights, factors, intercept = params[:-1, 0], params[:-1, 1:], params[-1, 0]
+        sums = present @ factors
+        pairs = ((sums**2).sum(1) - present @ (factors**2).sum(1)) / 2
+        error = (1 / (1 + np.exp(-(intercept + present @ weights + pairs))) - label) / n
+        by_term = present.T @ error
+        gradient = np.zeros_like(params)
+        gradient[:-1, 0] = by_term
+        gradient[:-1, 1:] = present.T @ (error[:, None] * sums) - by_term[:, None] * factors
+        gradient[:-1] += PENALTY * params[:-1]
+        gradient[-1, 0] = error.sum()
+        mean = 0.9 * mean + 0.1 * gradient
+        square = 0.999 * square + 0.001 * gradient**2
+        params -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return float(params[-1, 0]), params[:-1, 0], params[:-1, 1:]
+
+
 def train(examples: DataFrame) -> FactorizationMachine:
     """Fit a machine on ``text`` and ``label`` (0 or 1).
 
     With one kind of label, or no term that tells them apart, every text gets
-    the share of toxic examples as its score (0 without examples).
+    the share of toxic examples as its score (0 without examples). Spark reads
+    the texts and picks the terms; of each example only its label and the terms
+    picked reach the driver, which fits the machine on them.
     """
 
-    @F.pandas_udf("array<int>")
-    def terms(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf("terms array<int>, signature array<int>")
+    def described_by(texts: pd.Series) -> pd.DataFrame:
         find = _term_finder()
-        return pd.Series([find(text) for text in texts])
+        found = [find(text) for text in texts]
+        return pd.DataFrame({"terms": found, "signature": [_signature(terms) for terms in found]})
 
+    # Near-copies count once: every word of a text copied often would look telling.
     described = stored(
-        examples.select(F.col("label").cast("double").alias("label"), terms(F.col("text").cast("binary")).alias("terms")),
+        examples.select(
+            F.col("label").cast("double").alias("label"), described_by(F.col("text").cast("binary")).alias("found")
+        )
+        .groupBy("label", "found.signature").agg(F.first("found.terms").alias("terms"))
+        .select("label", "terms"),
         "term-sets",
     )
     n, toxic = described.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
@@ -112,13 +156,12 @@ def train(examples: DataFrame) -> FactorizationMachine:
         intercept = float(np.log(rate / (1 - rate))) if n else -500.0
         return FactorizationMachine([], intercept, np.zeros(0), np.zeros((0, 1)))
     wanted = F.array(*[F.lit(term) for term in chosen])
-    features = F.transform(wanted, lambda term: F.array_contains("terms", term).cast("double"))
-    present = F.array_intersect("terms", wanted)
-    narrowed = described.select("label", present.alias("terms")).select("label", array_to_vector(features).alias("features"))
-    model = FMClassifier(factorSize=4, maxIter=100, stepSize=0.2, regParam=1e-4, seed=0).fit(narrowed)
-    return FactorizationMachine(
-        chosen, float(model.intercept), model.linear.toArray(), model.factors.toArray()
-    )
+    telling = described.select("label", F.array_intersect("terms", wanted).alias("terms")).toPandas()
+    number = {term: i for i, term in enumerate(chosen)}
+    present = np.zeros((len(telling), len(chosen)), np.float32)
+    for row, terms in enumerate(telling["terms"]):
+        present[row, [number[term] for term in terms]] = 1
+    return FactorizationMachine(chosen, *_fit(present, telling["label"].to_numpy(np.float32)))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
