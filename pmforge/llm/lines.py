@@ -11,7 +11,7 @@ so a text that was copied to many sites is not lost.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pmforge.llm.storage import row_key, stored
@@ -23,17 +23,13 @@ SKETCH_BITS = 12
 NEAR = 0.10
 
 
-def _trimmed(line: Column) -> Column:
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
-
-
 def _long_lines(documents: DataFrame, min_words: int) -> DataFrame:
     lines = documents.select(
         row_key("doc_id", "text").alias("document"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n"))
-    ).select("document", "site", "pos", _trimmed(F.col("col")).alias("line"))
+    ).select("document", "site", "pos", F.trim("col", F.lit(" \t\r")).alias("line"))
     # Two hashes, so that no two lines of a corpus share a key by chance.
     key = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    return lines.where(F.size(F.split("line", r"\s+")) >= min_words).select("document", "site", "pos", key.alias("line"))
+    return lines.where(F.regexp_count("line", F.lit(r"\S++")) >= min_words).select("document", "site", "pos", key.alias("line"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -73,7 +69,7 @@ def without_widespread_lines(
     don't count as a site, and an exact repeat of the row that keeps a line
     keeps it too.
     """
-    lines = _long_lines(documents, min_words)
+    lines = stored(_long_lines(documents, min_words), "line-keys")
     shared = widespread_lines(lines, min_sites)
     removed = (
         lines.join(shared, "line")
