@@ -148,8 +148,12 @@ def near_duplicates(
     smallest = (
         linked.join(classes, "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
     )
-    resolved = classes.join(linked.join(smallest, "component"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+    # In a table of its own, so that the last join can split a fingerprint that many documents share.
+    resolved = stored(
+        classes.join(linked.join(smallest, "component"), "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        ),
+        "fingerprint-components",
     )
     return prints.join(resolved, "fingerprint").select("doc_id", "document", "fingerprint", "component_id")
 
