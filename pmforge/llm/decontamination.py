@@ -31,6 +31,9 @@ BROADCAST_SEEDS = 2_000_000
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Before A-Z is lowered.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++"
+SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"
 
 
 def spaced_words(text: Column) -> Column:
@@ -39,10 +42,9 @@ def spaced_words(text: Column) -> Column:
     return F.trim(F.regexp_replace(lowered, NOT_WORD, " "))
 
 
-def word_count(spaced: Column) -> Column:
-    """Number of words in the result of :func:`spaced_words`."""
-    spaces = F.length(spaced) - F.length(F.replace(spaced, F.lit(" "), F.lit("")))
-    return F.when(spaced == "", 0).otherwise(spaces + 1).cast("long")
+def word_count(text: Column) -> Column:
+    """Number of words of a text."""
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def _block_words(window_words: int) -> int:
@@ -177,7 +179,7 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, window_word
     """
     hits = contaminated_documents(documents, benchmark, window_words).select("document", "n_hit", "items")
     texts = documents.select(
-        "doc_id", row_key("doc_id", "text").alias("document"), word_count(spaced_words(F.col("text"))).alias("n_words")
+        "doc_id", row_key("doc_id", "text").alias("document"), word_count(F.col("text")).alias("n_words")
     )
     items = F.coalesce("items", F.array().cast("array<string>"))
     return texts.join(hits, "document", "left").select(
@@ -205,9 +207,7 @@ def without_contaminated_spans(documents: DataFrame, benchmark: DataFrame) -> Da
     hits = contaminated_documents(documents, benchmark).select(
         F.col("document").alias("_contaminated"), F.col("spans").alias("_spans")
     )
-    pieces = F.regexp_extract_all(
-        "text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+"), F.lit(0)
-    )
+    pieces = F.regexp_extract_all("text", F.lit(WORD + SEPARATORS), F.lit(0))
     kept = F.filter(
         pieces, lambda _, i: ~F.exists("_spans", lambda s: (s.start <= i) & (i < s.start + s.n))
     )
