@@ -331,10 +331,10 @@ def workload_levelling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast occurrences moved within their slack to flatten weekly craft demand."""
     hours = forecast.craft_hours(_forecast_tables(spark, tables_dir), _P)
     contributions = hours.select(
-        "pmnum", "counter", "occurrence_date", levelling.slack_days().alias("slack_days"),
+        "pmnum", "counter", "occurrence_date", "firstdate", levelling.slack_days().alias("slack_days"),
         "craft", "hours",
     )
-    return levelling.level_workload(levelling.lead_craft_items(contributions))
+    return levelling.level_workload(levelling.lead_craft_items(contributions), _P.as_of, _P.horizon_end)
 
 
 def daily_crew_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:

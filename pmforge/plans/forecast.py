@@ -226,26 +226,32 @@ def location_workload(t: Mapping[str, DataFrame], p: params.ForecastParams) -> D
     )
 
 
-def _craft_contributions(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
-    """Occurrence rows times the crafts of every active revision of their plan."""
+def _craft_contributions(
+    t: Mapping[str, DataFrame], p: params.ForecastParams, how: str = "inner"
+) -> DataFrame:
+    """Occurrence rows times the crafts of every active revision of their plan.
+
+    With ``how="left"``, occurrences whose plan has no crafts stay, with nulls.
+    """
     active = t["jobplan"].where(F.col("status") == "ACTIVE").select("jobplanid", "jpnum")
     plan_crafts = (
         labor_by_craft(t["joblabor"])
         .join(active, "jobplanid")
         .select(F.col("jpnum").alias("effective_jp"), "craft", "total_qty")
     )
-    return effective_occurrences(t, p).join(plan_crafts, "effective_jp")
+    return effective_occurrences(t, p).join(plan_crafts, "effective_jp", how)
 
 
 def craft_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Planned hours of every occurrence per craft line of its effective plan.
 
-    Columns: ``pmnum``, ``counter``, ``occurrence_date``, ``frequency``,
-    ``frequnit``, ``craft``, ``hours``.
+    Columns: ``pmnum``, ``counter``, ``occurrence_date``, ``firstdate``,
+    ``frequency``, ``frequnit``, ``craft``, ``hours``; the last two are null
+    for an occurrence whose plan has no crafts.
     """
     hours = (F.col("total_qty") * F.coalesce(F.col("estdur"), F.lit(0))).cast("double")
-    return _craft_contributions(t, p).select(
-        "pmnum", "counter", "occurrence_date", "frequency", "frequnit", "craft", hours.alias("hours")
+    return _craft_contributions(t, p, "left").select(
+        "pmnum", "counter", "occurrence_date", "firstdate", "frequency", "frequnit", "craft", hours.alias("hours")
     )
 
 

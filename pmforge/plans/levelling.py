@@ -1,209 +1,171 @@
 """Workload levelling: move occurrences within their slack to flatten weekly craft demand.
 
 Every forecast occurrence may move by at most its slack: a quarter of its
-period, never more than a week (a daily schedule never moves, a weekly one by
-a day, a monthly or longer one by up to a week). Within that, it may land in
-the week before or after its own. Each occurrence is levelled on its lead
-craft, the craft carrying most of its hours.
-
-The levelling runs in rounds, each a handful of distributed aggregations
-and joins with the small table of demand per (craft, week):
-
-1. Every occurrence looks at the demand of the weeks it may reach and picks
-   the lightest; it wants to move when that week, with its hours added,
-   would still be lighter than its current week.
-2. Occurrences wanting the same (craft, from week, to week) move are thinned
-   so that the hours moved are about half the gap between the two weeks; a
-   hash of the occurrence and the round decides, so no occurrence list is
-   ever gathered or sorted in one place, however hot a week is.
-3. A round is kept for a craft only if it lowers that craft's sum of squared
-   weekly demand, so levelling never makes a craft's profile worse.
-
-Each round's state is checkpointed to the shared checkpoint folder, so a
-lost executor recomputes one round, not the whole chain.
+period, never more than a week. It may land in the week before or after its
+own, but never before the run date or the schedule's first allowed date, nor
+on or after the horizon. It keeps its weekday if the slack allows a whole week,
+and otherwise lands on the nearest Friday before or Monday after. Schedules
+counted in days stay where they are, as their weekday flags fix their dates.
+Each occurrence is levelled on its lead craft, the craft carrying most of its
+hours; one without crafts never moves.
+
+Only totals are needed to decide how much moves: the hours of each craft and
+week, and how many of them could go back or ahead. That is one short series per
+craft, as long as the horizon has weeks. Hours flow between neighbouring weeks
+of the series until no flow lowers the sum of squares any more. The result, a
+share of movable hours per week and direction, is joined to the occurrences
+once; a hash of each decides whether it belongs to the share that moves. As
+whole occurrences only come close to the wanted hours, a craft whose sum of
+squares did not fall keeps its original dates.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pmforge.functions.calendar import week_start_monday
+from pmforge.functions.calendar import date_bound, week_start_monday
+from pmforge.session import scratch_folder
+from pmforge.sources.sinks import write_table
 
-ROUNDS = 4
 MAX_SLACK_DAYS = 7
-PERIOD_DAYS = {"DAYS": 1, "WEEKS": 7, "MONTHS": 30, "YEARS": 365}
-_HASH_BUCKETS = 1_000_000
+PERIOD_DAYS = {"WEEKS": 7, "MONTHS": 30, "YEARS": 365}
+# Flows are settled once none changes by more than this share of a week's mean hours.
+SETTLED = 1e-4
+_OCCURRENCE = ("pmnum", "counter", "occurrence_date", "firstdate", "slack_days")
 
 
-def slack_days(frequency: str | Column = "frequency", frequnit: str | Column = "frequnit") -> Column:
-    """Days an occurrence may move: a quarter of its period, at most a week, 0 if unknown."""
-    f = F.col(frequency) if isinstance(frequency, str) else frequency
-    u = F.col(frequnit) if isinstance(frequnit, str) else frequnit
-    unit_days = F.lit(None).cast("int")
-    for unit, days in PERIOD_DAYS.items():
-        unit_days = F.when(u == unit, F.lit(days)).otherwise(unit_days)
-    period = f.cast("bigint") * unit_days
-    quarter = F.floor(period / 4)
-    # least and greatest skip NULLs, so an unknown period is handled first.
-    bounded = F.greatest(F.least(quarter, F.lit(MAX_SLACK_DAYS)), F.lit(0))
-    return F.when(quarter.isNull(), F.lit(0)).otherwise(bounded).cast("int")
+def slack_days(frequency: str = "frequency", frequnit: str = "frequnit") -> Column:
+    """Days an occurrence may move: a quarter of its period, at most a week; 0 if unknown or in days."""
+    unit_days = F.coalesce(*[F.when(F.col(frequnit) == unit, days) for unit, days in PERIOD_DAYS.items()])
+    quarter = F.floor(F.col(frequency).cast("bigint") * unit_days / 4)
+    return F.greatest(F.lit(0), F.least(F.coalesce(quarter, F.lit(0)), F.lit(MAX_SLACK_DAYS))).cast("int")
 
 
 def lead_craft_items(contributions: DataFrame) -> DataFrame:
     """One row per occurrence with its lead craft and that craft's hours.
 
-    ``contributions`` has one row per occurrence and craft line: ``pmnum``,
-    ``counter``, ``occurrence_date``, ``slack_days``, ``craft``, ``hours``.
-    Ties between crafts go to the craft that sorts first.
+    ``contributions`` has a row per occurrence and craft line, with ``craft``
+    and ``hours``; an occurrence without crafts has one row with nulls. Ties
+    between crafts go to the craft that sorts first.
     """
-    keys = ["pmnum", "counter", "occurrence_date", "slack_days"]
-    per = contributions.groupBy(*keys, "craft").agg(F.sum("hours").cast("double").alias("hours"))
-    lead = per.groupBy(*keys).agg(
-        F.min_by(F.struct("craft", "hours"), F.struct(F.negative("hours"), F.col("craft"))).alias("_l")
-    )
-    return lead.select(*keys, F.col("_l.craft").alias("craft"), F.col("_l.hours").alias("hours"))
-
-
-def _reach(items: DataFrame) -> DataFrame:
-    """Add the shift (days) that reaches the week before and after, where slack allows."""
-    day = F.to_date("occurrence_date")
-    dow = F.datediff(day, week_start_monday("occurrence_date"))
-    back = -(dow + 1)
-    ahead = F.lit(7) - dow
-    return items.withColumns(
-        {
-            "week0": week_start_monday("occurrence_date"),
-            "shift_back": F.when(-back <= F.col("slack_days"), back),
-            "shift_ahead": F.when(ahead <= F.col("slack_days"), ahead),
-        }
-    )
+    hours = F.sum(F.coalesce("hours", F.lit(0.0))).cast("double")
+    per = contributions.groupBy(*_OCCURRENCE, "craft").agg(hours.alias("hours"))
+    lead = F.min_by(F.struct("craft", "hours"), F.struct(F.col("craft").isNull(), F.negative("hours"), "craft"))
+    return per.groupBy(*_OCCURRENCE).agg(lead.alias("_l")).select(*_OCCURRENCE, "_l.craft", "_l.hours")
 
 
-def _week(offset: Column) -> Column:
-    return F.date_add(F.col("week0"), offset * 7)
-
-
-def _demand(state: DataFrame) -> DataFrame:
-    """Hours per (craft, week) where the occurrences stand now: crafts x weeks rows."""
-    return state.groupBy("craft", _week(F.col("offset")).alias("week")).agg(
-        F.sum("hours").alias("demand")
-    )
+def _with_direction(items: DataFrame, as_of: dt.date, horizon_end: dt.date) -> DataFrame:
+    """Add ``week`` and ``shift``, the one move that an occurrence may make (0: none).
 
-
-def _with_demand(state: DataFrame, demand: DataFrame, offset: int, name: str) -> DataFrame:
-    d = demand.select(
-        F.col("craft").alias("_c"), F.col("week").alias("_w"), F.col("demand").alias(name)
-    )
-    cond = state["craft"].eqNullSafe(d["_c"]) & (_week(F.lit(offset)) == d["_w"])
-    return state.join(d, cond, "left").drop("_c", "_w").fillna(0.0, [name])
-
-
-def _sum_of_squares(state: DataFrame, offset: str) -> DataFrame:
-    return (
-        _demand(state.withColumn("offset", F.col(offset)))
-        .groupBy("craft")
-        .agg(F.sum(F.col("demand") * F.col("demand")).alias(f"ss_{offset}"))
+    Where both directions are open, a hash picks one.
+    """
+    weekday = F.weekday("occurrence_date")  # Monday is 0
+    whole_week = F.col("slack_days") >= 7
+    back = F.when(whole_week, -7).otherwise(-(weekday + 3))
+    ahead = F.when(whole_week, 7).otherwise(7 - weekday)
+
+    def possible(shift: Column) -> Column:
+        day = F.timestamp_add("DAY", shift, F.col("occurrence_date"))
+        inside = (day >= date_bound(as_of)) & (day < date_bound(horizon_end))
+        started = F.col("firstdate").isNull() | (day >= F.col("firstdate"))
+        return inside & started & (F.abs(shift) <= F.col("slack_days"))
+
+    heads = F.pmod(F.xxhash64(F.lit("direction"), "pmnum", "counter"), F.lit(2)) == 0
+    shift = (
+        F.when(F.col("craft").isNull() | (F.col("hours") <= 0), 0)
+        .when(possible(back) & (heads | ~possible(ahead)), back)
+        .when(possible(ahead), ahead)
+        .otherwise(0)
     )
+    return items.withColumns({"week": week_start_monday("occurrence_date"), "shift": shift.cast("int")})
 
 
-def _propose(state: DataFrame, round_no: int) -> DataFrame:
-    """One round of proposed moves; ``offset`` becomes the proposal, ``prev_offset`` the old."""
-    demand = _demand(state)
-    s = _with_demand(state, demand, -1, "d_back")
-    s = _with_demand(s, demand, 0, "d_home")
-    s = _with_demand(s, demand, 1, "d_ahead")
-    by_offset = {-1: F.col("d_back"), 0: F.col("d_home"), 1: F.col("d_ahead")}
-    allowed = {-1: F.col("shift_back").isNotNull(), 0: F.lit(True), 1: F.col("shift_ahead").isNotNull()}
-    d_now = F.when(F.col("offset") == -1, F.col("d_back")).when(
-        F.col("offset") == 1, F.col("d_ahead")
-    ).otherwise(F.col("d_home"))
-    # The lightest reachable week other than the current one, ties to the home week.
-    best = F.struct(F.lit(float("inf")).alias("d"), F.lit(None).cast("int").alias("o"))
-    for off in (0, -1, 1):
-        cand = F.struct(by_offset[off].alias("d"), F.lit(off).alias("o"))
-        better = allowed[off] & (F.col("offset") != off) & (by_offset[off] < best["d"])
-        best = F.when(better, cand).otherwise(best)
-    s = s.withColumns({"_best": best, "_d_now": d_now})
-    wants = (
-        F.col("_best.o").isNotNull()
-        & (F.col("hours") > 0)
-        & (F.col("_best.d") + F.col("hours") < F.col("_d_now"))
-    )
-    s = s.withColumns(
-        {
-            "_to": F.when(wants, F.col("_best.o")),
-            "_gap": F.col("_d_now") - F.col("_best.d"),
-            "_from_week": _week(F.col("offset")),
-        }
-    ).withColumn("_to_week", _week(F.col("_to")))
-    moves = (
-        s.where(F.col("_to").isNotNull())
-        .groupBy("craft", "_from_week", "_to_week")
-        .agg(F.sum("hours").alias("_want"), F.max("_gap").alias("_g"))
-        .select(
-            F.col("craft").alias("_mc"),
-            F.col("_from_week").alias("_mf"),
-            F.col("_to_week").alias("_mt"),
-            F.least(F.lit(1.0), F.try_divide(F.col("_g"), 2 * F.col("_want"))).alias("_frac"),
-        )
-    )
-    cond = (
-        s["craft"].eqNullSafe(moves["_mc"])
-        & (s["_from_week"] == moves["_mf"])
-        & (s["_to_week"] == moves["_mt"])
-    )
-    s = s.join(moves, cond, "left")
-    draw = F.pmod(F.xxhash64("pmnum", "counter", F.lit(round_no)), F.lit(_HASH_BUCKETS))
-    moved = F.col("_to").isNotNull() & (draw < F.col("_frac") * _HASH_BUCKETS)
-    keep = [c for c in state.columns if c not in ("offset", "prev_offset")]
-    return s.select(
-        *keep,
-        F.col("offset").alias("prev_offset"),
-        F.when(moved, F.col("_to")).otherwise(F.col("offset")).alias("offset"),
-    )
-
+def settle_flows(hours: np.ndarray, back: np.ndarray, ahead: np.ndarray) -> np.ndarray:
+    """Hours to carry from each week to the next (negative: the other way) so that squares are least.
 
-def level_workload(items: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    ``back`` and ``ahead`` are the hours of each week that may leave it either
+    way. Evening out two neighbours as far as these allow never raises the sum
+    of squares, which is convex, so the flows settle at its minimum.
+    """
+    flow = np.zeros(len(hours) - 1)
+    level = hours.astype(float)
+    while True:
+        largest = 0.0
+        for first in (0, 1):  # every other pair, so that pairs don't interfere
+            left = slice(first, len(level) - 1, 2)
+            right = slice(first + 1, len(level), 2)
+            wanted = flow[first::2] + (level[left] - level[right]) / 2
+            change = np.clip(wanted, -back[right], ahead[left]) - flow[first::2]
+            flow[first::2] += change
+            level[left] -= change
+            level[right] += change
+            largest = max(largest, np.abs(change).max(initial=0.0))
+        if largest <= SETTLED * hours.mean():
+            return flow
+
+
+def _moving_shares(weeks: pd.DataFrame) -> pd.DataFrame:
+    """Shares of the movable hours of one craft's weeks that go back and ahead."""
+    by_week = weeks.assign(week=pd.to_datetime(weeks["week"])).set_index("week").sort_index()
+    every = pd.date_range(by_week.index[0] - pd.Timedelta(weeks=1), by_week.index[-1] + pd.Timedelta(weeks=1), freq="7D")
+    by_week = by_week[["hours", "back", "ahead"]].reindex(every, fill_value=0.0)
+    back, ahead = by_week["back"].to_numpy(), by_week["ahead"].to_numpy()
+    flow = settle_flows(by_week["hours"].to_numpy(), back, ahead)
+    gone_back, gone_ahead = np.append(0, np.maximum(-flow, 0)), np.append(np.maximum(flow, 0), 0)
+    return pd.DataFrame({
+        "craft": weeks["craft"].iloc[0],
+        "week": every.date,
+        "share_back": gone_back / np.maximum(back, 1e-9),
+        "share_ahead": gone_ahead / np.maximum(ahead, 1e-9),
+    })
+
+
+def level_workload(items: DataFrame, as_of: dt.date, horizon_end: dt.date) -> DataFrame:
     """Levelled dates of the occurrences in ``items`` (see :func:`lead_craft_items`).
 
     Returns one row per occurrence: ``pmnum``, ``counter``, ``craft``,
-    ``hours``, ``occurrence_date``, ``levelled_date``, ``shift_days``,
-    ``slack_days``. Requires the session's checkpoint folder (see
-    :func:`pmforge.session.checkpoint_root`).
+    ``hours``, ``occurrence_date``, ``levelled_date``, ``shift_days`` and
+    ``slack_days``. The same items always give the same dates.
     """
-    from pmforge.session import checkpoint_root
-
-    checkpoint_root(items.sparkSession)
-    state = _reach(items).withColumns({"offset": F.lit(0), "prev_offset": F.lit(0)}).checkpoint()
-    for r in range(rounds):
-        proposed = _propose(state, r).checkpoint()
-        verdict = _sum_of_squares(proposed, "prev_offset").join(
-            _sum_of_squares(proposed, "offset"), "craft", "full"
-        )
-        verdict = verdict.select(
-            F.col("craft").alias("_vc"),
-            (F.coalesce("ss_offset", F.lit(0.0)) < F.coalesce("ss_prev_offset", F.lit(0.0))).alias(
-                "_better"
-            ),
-        )
-        joined = proposed.join(verdict, proposed["craft"].eqNullSafe(verdict["_vc"]), "left")
-        state = joined.select(
-            *[c for c in proposed.columns if c != "offset"],
-            F.when(F.col("_better"), F.col("offset")).otherwise(F.col("prev_offset")).alias("offset"),
-        ).checkpoint()
-    shift = (
-        F.when(F.col("offset") == -1, F.col("shift_back"))
-        .when(F.col("offset") == 1, F.col("shift_ahead"))
-        .otherwise(F.lit(0))
+    spark = items.sparkSession
+    placed = write_table(_with_direction(items, as_of, horizon_end), scratch_folder(spark, "occurrences-to-level"))
+    hours_if = lambda condition: F.sum(F.when(condition, F.col("hours")).otherwise(0.0))
+    weeks = placed.where(F.col("craft").isNotNull()).groupBy("craft", "week").agg(
+        F.sum("hours").alias("hours"),
+        hours_if(F.col("shift") < 0).alias("back"),
+        hours_if(F.col("shift") > 0).alias("ahead"),
+    )
+    shares = weeks.groupBy("craft").applyInPandas(
+        _moving_shares, "craft string, week date, share_back double, share_ahead double"
+    )
+    # Written out, so that Spark knows how small the table is.
+    shares = write_table(shares, scratch_folder(spark, "levelling-shares"))
+    draw = F.pmod(F.xxhash64(F.lit("share"), "pmnum", "counter"), F.lit(1_000_000)) / 1_000_000
+    share = F.when(F.col("shift") < 0, F.col("share_back")).otherwise(F.col("share_ahead"))
+    moved = placed.join(shares, ["craft", "week"], "left").withColumn(
+        "shift", F.when(draw < share, F.col("shift")).otherwise(0)
+    )
+    new_week = F.date_add("week", 7 * F.signum("shift").cast("int"))
+    both = F.explode(F.array(
+        F.struct(F.col("week"), F.col("hours").alias("before"), F.lit(0.0).alias("after")),
+        F.struct(new_week.alias("week"), F.lit(0.0).alias("before"), F.col("hours").alias("after")),
+    )).alias("at")
+    squares = lambda column: F.sum(F.col(column) * F.col(column))
+    better = (
+        moved.select("craft", both)
+        .groupBy("craft", "at.week").agg(F.sum("at.before").alias("before"), F.sum("at.after").alias("after"))
+        .groupBy("craft").agg((squares("after") < squares("before")).alias("better"))
     )
-    return state.select(
-        "pmnum",
-        "counter",
-        "craft",
-        "hours",
-        "occurrence_date",
+    better = write_table(better, scratch_folder(spark, "levelled-crafts"))
+    shift = F.when(F.col("better"), F.col("shift")).otherwise(0).cast("int")
+    return moved.join(better, "craft", "left").select(
+        "pmnum", "counter", "craft", "hours", "occurrence_date",
         F.timestamp_add("DAY", shift, F.col("occurrence_date")).alias("levelled_date"),
-        shift.cast("int").alias("shift_days"),
+        shift.alias("shift_days"),
         "slack_days",
     )

@@ -41,20 +41,13 @@ def build_session(app_name: str = "pmforge", master: str | None = None, **conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write under it, so it must
-    be on storage every executor can reach. It is read from the session and
-    never invented here: when it is unset, a folder in the session's
-    warehouse is used instead.
+    Jobs that write intermediate tables or keep streaming state do so under it,
+    so it must be on storage every executor can reach. No other folder is known
+    to be, so a session without the setting is refused.
     """
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not root:
-        # The warehouse folder is the other location a cluster shares by
-        # configuration; job folders go beside its tables.
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -22,14 +22,10 @@ def spark():
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pmforge-ckpt-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not (
-        session.conf.get("spark.checkpoint.dir", None)
-        or session.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    ):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pmforge-ckpt-"))
     yield session
 
 

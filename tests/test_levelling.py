@@ -1,82 +1,89 @@
-"""Workload levelling keeps every occurrence within its slack and never worsens a craft.
-
-The occurrences below are made up for the test: one craft has a heavy week
-between two light ones, another craft cannot move at all.
-"""
+"""Workload levelling on occurrences made up for the tests."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
 
-from pyspark.sql import functions as F
+import numpy as np
+import pytest
 
-from pmforge.plans.levelling import lead_craft_items, level_workload, slack_days
+from pmforge.plans.levelling import lead_craft_items, level_workload, settle_flows, slack_days
 
+AS_OF, HORIZON = dt.date(2027, 3, 1), dt.date(2027, 4, 5)
 MONDAY = dt.datetime(2027, 3, 8, 9, 0)
+SCHEMA = (
+    "pmnum string, counter int, occurrence_date timestamp_ntz, firstdate timestamp_ntz, slack_days int, "
+    "craft string, hours double"
+)
 
 
-def _items(spark):
-    rows = []
-    # Twelve ELEC occurrences piled on Wednesday of one week, slack 7 days.
-    for i in range(12):
-        rows.append((f"PM{i}", 1, MONDAY + dt.timedelta(days=2), 7, "ELEC", 4.0))
-    # Two light ELEC weeks around it.
-    rows.append(("PMA", 1, MONDAY - dt.timedelta(days=5), 7, "ELEC", 4.0))
-    rows.append(("PMB", 1, MONDAY + dt.timedelta(days=9), 7, "ELEC", 4.0))
-    # A daily schedule cannot move, however heavy its week.
-    for i in range(5):
-        rows.append(("PMD", i, MONDAY + dt.timedelta(days=i), 0, "MECH", 8.0))
-    # A two-craft occurrence is levelled on its lead craft (ties: first craft).
-    rows.append(("PMX", 1, MONDAY + dt.timedelta(days=3), 2, "INST", 3.0))
-    rows.append(("PMX", 1, MONDAY + dt.timedelta(days=3), 2, "CIVIL", 3.0))
-    schema = "pmnum string, counter int, occurrence_date timestamp_ntz, slack_days int, craft string, hours double"
-    return spark.createDataFrame(rows, schema)
-
-
-def _week(d):
-    day = d.date()
-    return day - dt.timedelta(days=day.weekday())
+def level(spark, rows):
+    found = level_workload(lead_craft_items(spark.createDataFrame(rows, SCHEMA)), AS_OF, HORIZON).collect()
+    assert len(found) == len({(r[0], r[1], r[2]) for r in rows})
+    for r in found:
+        assert abs(r.shift_days) <= r.slack_days
+        assert r.levelled_date == r.occurrence_date + dt.timedelta(days=r.shift_days)
+        assert AS_OF <= r.levelled_date.date() < HORIZON
+    return found
 
 
-def _sum_sq(rows, col):
+def squares(rows, column):
     demand = defaultdict(float)
     for r in rows:
-        demand[(r.craft, _week(r[col]))] += r.hours
-    out = defaultdict(float)
-    for (craft, _), d in demand.items():
-        out[craft] += d * d
-    return out
+        monday = r[column].date() - dt.timedelta(days=r[column].weekday())
+        demand[r.craft, monday] += r.hours
+    return sum(hours**2 for hours in demand.values())
 
 
-def test_slack_rule(spark):
+def test_slack_is_a_quarter_of_the_period(spark):
     df = spark.createDataFrame(
-        [(1, "DAYS"), (1, "WEEKS"), (2, "WEEKS"), (1, "MONTHS"), (1, "YEARS"), (None, "WEEKS"), (3, "HOURS")],
+        [(1, "DAYS"), (28, "DAYS"), (1, "WEEKS"), (2, "WEEKS"), (1, "MONTHS"), (1, "YEARS"), (None, "WEEKS"), (3, "HOURS")],
         "frequency int, frequnit string",
     )
-    assert [r[0] for r in df.select(slack_days()).collect()] == [0, 1, 3, 7, 7, 0, 0]
+    assert [r[0] for r in df.select(slack_days()).collect()] == [0, 0, 1, 3, 7, 7, 0, 0]
 
 
-def test_levelling_flattens_within_slack(spark):
-    items = lead_craft_items(_items(spark))
-    out = level_workload(items).collect()
-    assert len(out) == 12 + 2 + 5 + 1
-    assert len({(r.pmnum, r.counter) for r in out}) == len(out)
-    for r in out:
-        assert abs(r.shift_days) <= r.slack_days
-        assert r.levelled_date == r.occurrence_date + dt.timedelta(days=r.shift_days)
-    before, after = _sum_sq(out, "occurrence_date"), _sum_sq(out, "levelled_date")
-    for craft in before:
-        assert after[craft] <= before[craft]
-    assert after["ELEC"] < before["ELEC"]
-    assert all(r.shift_days == 0 for r in out if r.craft == "MECH")
-    lead = [r for r in out if r.pmnum == "PMX"]
-    assert lead[0].craft == "CIVIL" and lead[0].hours == 3.0
-
-
-def test_levelling_is_repeatable(spark):
-    items = lead_craft_items(_items(spark))
-    first = sorted(tuple(r) for r in level_workload(items).collect())
-    second = sorted(tuple(r) for r in level_workload(items).collect())
-    assert first == second
-    assert items.where(F.col("hours") <= 0).count() == 0
+def test_a_heavy_week_spreads_to_its_neighbours(spark):
+    rows = [(f"PM{i}", 1, MONDAY + dt.timedelta(days=2), None, 7, "ELEC", 4.0) for i in range(120)]
+    found = level(spark, rows)
+    assert squares(found, "levelled_date") < 0.5 * squares(found, "occurrence_date")
+    assert {r.levelled_date.weekday() for r in found} == {2}
+    assert sorted(map(tuple, found)) == sorted(map(tuple, level(spark, rows[::-1])))
+
+
+def test_short_slack_lands_on_a_working_day(spark):
+    friday, monday = MONDAY + dt.timedelta(days=4), MONDAY
+    rows = [(f"F{i}", 1, friday, None, 3, "ELEC", 4.0) for i in range(40)]
+    rows += [(f"M{i}", 1, monday, None, 3, "ELEC", 4.0) for i in range(40)]
+    found = level(spark, rows)
+    assert {(r.occurrence_date.weekday(), r.levelled_date.weekday()) for r in found} == {(4, 4), (4, 0), (0, 0), (0, 4)}
+
+
+@pytest.mark.parametrize("day", [dt.datetime(2027, 3, 2), dt.datetime(2027, 4, 1, 23)])
+def test_first_and_last_week_stay_inside(spark, day):
+    level(spark, [(f"PM{i}", 1, day, None, 7, "ELEC", 4.0) for i in range(60)])
+
+
+def test_occurrences_that_cannot_move(spark):
+    first = MONDAY - dt.timedelta(days=1)
+    rows = [(f"A{i}", 1, MONDAY, None, 7, None, None) for i in range(20)]
+    rows += [(f"B{i}", 1, MONDAY, None, 0, "MECH", 8.0) for i in range(20)]
+    rows += [(f"C{i}", 1, MONDAY, first, 7, "CIVIL", 8.0) for i in range(20)]
+    found = level(spark, rows)
+    assert all(r.shift_days == 0 for r in found if r.pmnum[0] in "AB")
+    assert {r.shift_days for r in found if r.pmnum[0] == "C"} == {0, 7}
+
+
+def test_lead_craft_has_most_hours(spark):
+    rows = [("P", 1, MONDAY, None, 0, c, h) for c, h in (("A", 1.0), ("B", 2.0), ("C", 2.0), (None, 9.0), ("A", None))]
+    (found,) = lead_craft_items(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert (found.craft, found.hours) == ("B", 2.0)
+
+
+def test_flows_settle_at_the_least_squares():
+    hours = np.array([0.0, 90.0, 0.0, 0.0])
+    free = np.full(4, 1e9)
+    flow = settle_flows(hours, free, free)
+    assert np.allclose(hours - np.append(flow, 0) + np.append(0, flow), 22.5, atol=0.1)
+    assert np.allclose(settle_flows(hours, hours * 0.1, hours * 0.2), [-9, 18, 0])
