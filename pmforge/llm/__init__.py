@@ -1,9 +1 @@
 """Preparing text, web pages, chats and embeddings for training language models."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Functions that run in Python workers carry their code with them, so executors
-# need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
