@@ -8,6 +8,9 @@ same rows; the functions they call take the run date as an argument.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +29,9 @@ from pmforge.operators import (
     status,
     validation,
 )
-from pmforge.plans import forecast, levelling, lookahead, register
+from pmforge.plans import capacity, forecast, levelling, lookahead, register
 from pmforge.session import scratch_folder
+from pmforge.sources.reports import publish_report
 from pmforge.sources.sinks import read_upserted, write_table
 from pmforge.sources.streams import stream_table
 from pmforge.sources.tables import SCHEMAS, code, load_tables, normalise_codes, read_table
@@ -307,14 +311,22 @@ def status_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------------
 
 
-def occurrence_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The occurrence forecast in report order."""
-    return forecast.occurrence_forecast(_forecast_tables(spark, tables_dir), _P)
+def occurrence_forecast(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """The occurrence forecast for a run date, written as a report and read back in order."""
+    rows = forecast.forecast_rows(_forecast_tables(spark, tables_dir), params.ForecastParams(as_of=as_of))
+    return forecast.in_report_order(publish_report(rows, "occurrence_forecast", as_of))
 
 
-def forecast_hours_by_cost_centre(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly forecast hours per cost centre."""
-    return forecast.forecast_hours_by_cost_centre(_forecast_tables(spark, tables_dir), _P)
+def forecast_hours_by_cost_centre(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Monthly forecast hours per cost centre, written as a report with a partition for each month."""
+    hours = forecast.forecast_hours_by_cost_centre(
+        _forecast_tables(spark, tables_dir), params.ForecastParams(as_of=as_of)
+    )
+    return publish_report(hours, "forecast_hours_by_cost_centre", as_of, partition_by=("month",))
 
 
 def location_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,10 +354,13 @@ def daily_crew_requirements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.daily_crew_requirements(_forecast_tables(spark, tables_dir), _P)
 
 
-def workshop_lookahead(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored occurrences of workshop groups over the coming year."""
+def workshop_lookahead(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Stored occurrences of workshop groups over the coming year, written as a report."""
     t = _tables(spark, tables_dir, "pm", "pmforecast", "pmforecastjp", "locations", "alndomain")
-    return lookahead.workshop_lookahead(t)
+    rows = publish_report(lookahead.lookahead_rows(t), "workshop_lookahead", as_of)
+    return lookahead.in_report_order(rows)
 
 
 def stored_forecast_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,9 +390,43 @@ def stored_vs_computed_forecast(spark: SparkSession, tables_dir: str) -> DataFra
     return lookahead.stored_vs_computed_forecast(t)
 
 
-def schedule_register(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register of top-level schedules of the plant groups."""
-    return register.schedule_register(_tables(spark, tables_dir, "pm", "locations", "jobplan"))
+def schedule_register(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Register of top-level schedules of the plant groups, written as a report."""
+    rows = register.schedule_register(_tables(spark, tables_dir, "pm", "locations", "jobplan"))
+    return publish_report(rows, "schedule_register", as_of)
+
+
+def publish_reports(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Writes the four planning reports for a run date and lists their rows and hours."""
+    reports = {
+        occurrence_forecast: "forecast_avg_actual_hrs",
+        forecast_hours_by_cost_centre: "blended_hrs",
+        workshop_lookahead: None,
+        schedule_register: None,
+    }
+    written = [
+        report(spark, tables_dir, as_of).agg(
+            F.lit(report.__name__).alias("report"),
+            F.lit(as_of).alias("as_of"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.coalesce(F.sum(hours), F.lit(0)) if hours else F.lit(None)).cast("decimal(38,2)").alias("hours"),
+        )
+        for report, hours in reports.items()
+    ]
+    return reduce(DataFrame.union, written)
+
+
+def crew_capacity_gap(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Weekly forecast hours per craft against the hours of its rostered crews."""
+    t = _tables(spark, tables_dir, "pm", "locations", "jobplan", "joblabor", "pmsequence")
+    roster = read_table(spark, tables_dir, "crewroster")
+    return capacity.crew_capacity_gap(t, roster, params.ForecastParams(as_of=as_of))
 
 
 # -- hierarchies and history comparisons -------------------------------------------

@@ -190,15 +190,9 @@ def forecast_rows(
     )
 
 
-def occurrence_forecast(
-    t: Mapping[str, DataFrame], p: params.ForecastParams, partitions: int | None = None
-) -> DataFrame:
-    """The occurrence forecast in report order: cost centre, schedule, date."""
-    return forecast_rows(t, p, partitions).orderBy(
-        F.col("pm_rc").asc_nulls_first(),
-        F.col("pm_number").asc_nulls_first(),
-        F.col("occurrence_date").asc_nulls_first(),
-    )
+def in_report_order(rows: DataFrame) -> DataFrame:
+    """Forecast rows by cost centre, schedule and date."""
+    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in ("pm_rc", "pm_number", "occurrence_date")])
 
 
 def forecast_hours_by_cost_centre(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
@@ -226,7 +220,7 @@ def location_workload(t: Mapping[str, DataFrame], p: params.ForecastParams) -> D
     )
 
 
-def _craft_contributions(
+def craft_contributions(
     t: Mapping[str, DataFrame], p: params.ForecastParams, how: str = "inner"
 ) -> DataFrame:
     """Occurrence rows times the crafts of every active revision of their plan.
@@ -250,14 +244,14 @@ def craft_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFra
     for an occurrence whose plan has no crafts.
     """
     hours = (F.col("total_qty") * F.coalesce(F.col("estdur"), F.lit(0))).cast("double")
-    return _craft_contributions(t, p, "left").select(
+    return craft_contributions(t, p, "left").select(
         "pmnum", "counter", "occurrence_date", "firstdate", "frequency", "frequnit", "craft", hours.alias("hours")
     )
 
 
 def craft_demand_by_week(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Forecast labour hours per craft per week (weeks start on Monday)."""
-    rows = _craft_contributions(t, p)
+    rows = craft_contributions(t, p)
     hours = (F.col("total_qty") * F.coalesce(F.col("estdur"), F.lit(0))).cast("double")
     return rows.groupBy(week_start_monday("occurrence_date").alias("week_start"), "craft").agg(
         F.countDistinct(F.struct("pmnum", "counter", "occurrence_date")).alias("occurrences"),
@@ -267,7 +261,7 @@ def craft_demand_by_week(t: Mapping[str, DataFrame], p: params.ForecastParams) -
 
 def daily_crew_requirements(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Headcount needed per craft on each forecast day."""
-    rows = _craft_contributions(t, p)
+    rows = craft_contributions(t, p)
     return rows.groupBy(F.to_date("occurrence_date").alias("day"), "craft").agg(
         F.countDistinct(F.struct("pmnum", "counter")).alias("occurrences"),
         F.sum("total_qty").cast("decimal(38,4)").alias("headcount"),

@@ -70,6 +70,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "pmforecastjp": _schema(
         ("pmnum", _S), ("rootancestor", _S), ("forecastseqno", _I), ("jpnum", _S),
     ),
+    "crewroster": _schema(
+        ("laborcode", _S), ("craft", _S), ("startdate", _TS), ("enddate", _TS), ("weeklyhours", _HRS),
+    ),
     "alndomain": _schema(("domainid", _S), ("value", _S), ("description", _S)),
 }
 

@@ -90,7 +90,7 @@ def test_calendar(tables, case):
 
 def test_hours_are_no_calendar_unit(tables):
     t = tables(pm=[schedule(500, "HOURS", "2026-08-15")], locations=[SITE], jobplan=[PLAN])
-    assert forecast.occurrence_forecast(t, PARAMS).count() == 0
+    assert forecast.forecast_rows(t, PARAMS).count() == 0
 
 
 def test_largest_firing_rule_gives_the_plan(tables):
@@ -101,7 +101,7 @@ def test_largest_firing_rule_gives_the_plan(tables):
     assert plans[8] == (4, "MINOR")
     assert plans[52] == (13, "MAJOR")
     assert plans[20] == (5, "BASE")
-    labels = {r.sequence_interval: r.effective_pm_schedule for r in forecast.occurrence_forecast(t, PARAMS).collect()}
+    labels = {r.sequence_interval: r.effective_pm_schedule for r in forecast.forecast_rows(t, PARAMS).collect()}
     assert labels == {None: "1 WEEKS", 4: "4 WEEKS", 5: "5 WEEKS", 13: "13 WEEKS"}
 
 
@@ -139,7 +139,7 @@ def test_hours_from_history(tables):
         for i, (w, year, hours, extra) in enumerate(bookings)
     ]
     t = tables(pm=[schedule(1, "YEARS", "2026-08-15")], locations=[SITE], jobplan=[PLAN], workorder=orders, labtrans=booked)
-    found = forecast.occurrence_forecast(t, PARAMS).collect()
+    found = forecast.forecast_rows(t, PARAMS).collect()
     assert {(r.avg_actual_hrs_per_occurrence, r.forecast_avg_actual_hrs) for r in found} == {(Decimal("3.5"), Decimal("3.5"))}
 
 
