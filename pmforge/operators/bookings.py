@@ -143,7 +143,9 @@ def orphan_bookings(labtrans_raw: DataFrame, workorder: DataFrame) -> DataFrame:
     """Bookings whose work order does not exist (refwo shown as stored)."""
     keyed = labtrans_raw.where(F.col("refwo").isNotNull()).withColumn("_wo", code("refwo"))
     known = workorder.select(F.col("wonum").alias("_wo"))
-    missing = keyed.join(known, "_wo", "left_anti")
+    # The few orders that don't exist are found first, so the bookings need no shuffle to meet them.
+    unknown = keyed.select("_wo").distinct().join(known, "_wo", "left_anti")
+    missing = keyed.join(unknown, "_wo", "left_semi")
     return missing.groupBy("labtransid").agg(
         F.max("refwo").alias("refwo"),
         F.max("transdate").alias("transdate"),

@@ -84,21 +84,26 @@ def input_validation_report(raw: Mapping[str, DataFrame]) -> DataFrame:
         "unknown_schedule": F.col("pmnum").isNotNull() & F.col("_pm").isNull(),
     })
 
-    lt_k = lt.withColumn("_refwo", code("refwo"))
-    lt_k = _flag_known(lt_k, F.col("_refwo"), wo.select(code("wonum")), "_wo")
+    # One row per work order before the join, as a standing order can hold much of the bookings.
+    booked = lt.where(F.col("refwo").isNotNull()).groupBy(code("refwo").alias("refwo")).agg(F.count("*").alias("n"))
+    unknown = booked.join(wo.select(code("wonum").alias("refwo")), "refwo", "left_anti").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("failing")
+    )
     delay = F.timestamp_diff("MICROSECOND", F.col("transdate"), F.col("enterdate"))
     any_null_hours = F.lit(False)
     for c in HOUR_COLUMNS:
         any_null_hours = any_null_hours | F.col(c).isNull()
-    lt_counts = _counts("labtrans", lt_k, {
-        "unknown_work_order": F.col("refwo").isNotNull() & F.col("_wo").isNull(),
+    lt_counts = _counts("labtrans", lt, {
         "null_refwo": F.col("refwo").isNull(),
         "null_hours": any_null_hours,
         "negative_hours": F.col("regularhrs") < 0,
         "late_entry": delay > LATE_MICROS,
     }).unionByName(
-        _repeats(lt).select(F.lit("labtrans").alias("table_name"),
-                            F.lit("repeated_row").alias("check"), "failing")
+        _repeats(lt.select("labtransid")).select(F.lit("labtrans").alias("table_name"),
+                                                 F.lit("repeated_row").alias("check"), "failing")
+    ).unionByName(
+        unknown.select(F.lit("labtrans").alias("table_name"),
+                       F.lit("unknown_work_order").alias("check"), "failing")
     )
 
     report = pm_counts.unionByName(jl_counts).unionByName(seq_counts)
