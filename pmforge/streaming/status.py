@@ -31,5 +31,5 @@ def latest_status(
     """
     create_upsert_table(pmstatus_stream.sparkSession, table, LATEST_STATUS_SCHEMA)
     latest = latest_status_of(normalise_codes(pmstatus_stream, "pmstatus"))
-    writer = latest.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(table))
+    writer = latest.writeStream.outputMode("update").foreachBatch(upsert_batch_writer(table, ("pmnum",)))
     return start(writer, checkpoint, available_now)
