@@ -20,6 +20,8 @@ from pmforge import params
 from pmforge.functions import hours_sum_nulls_as_zero
 from pmforge.functions.numeric import HOUR_COLUMNS
 from pmforge.operators.actuals import completed_work_orders, work_bookings
+from pmforge.session import scratch_folder
+from pmforge.sources.sinks import write_table
 from pmforge.sources.tables import code
 
 LATE_MICROS = params.LATE_ENTRY_SECONDS * 1_000_000
@@ -183,18 +185,19 @@ MEDIAN_BUCKETS = 256
 
 
 def lower_median(
-    values: DataFrame, group: str, value: str, name: str, buckets: int = MEDIAN_BUCKETS
+    values: DataFrame, group: str, value: str, name: str, count: str, buckets: int = MEDIAN_BUCKETS
 ) -> DataFrame:
     """Per ``group``, the value at position ceil(n / 2) in ascending order (exact).
 
-    Rows are first counted per distinct ``(group, value)``. A quantile sketch
+    Each row of ``values`` stands for ``count`` equal ones; rows are first
+    summed per distinct ``(group, value)``. A quantile sketch
     of each group's distinct values then cuts them into ``buckets`` ranges of
     about equal size; the running count walks the bucket totals of a group
     (at most ``buckets`` rows) and then the values inside one bucket, so no
     window ever holds a whole group, however many rows or distinct values a
     craft has.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = values.groupBy(group, value).agg(F.sum(count).alias("_c"))
     cuts = counts.groupBy(F.col(group).alias("_g")).agg(
         F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10 * buckets).alias("_cuts"),
         F.sum("_c").alias("_n"),
@@ -223,22 +226,34 @@ def lower_median(
 
 def booking_hours_outliers(labtrans: DataFrame, spread: int = 5) -> DataFrame:
     """Bookings whose hours lie more than ``spread`` median absolute deviations from
-    the craft's median (each booking once; crafts with no deviation are skipped)."""
+    the craft's median (each booking once; crafts with no deviation are skipped).
+
+    Medians and deviations come from a stored table that counts the bookings of
+    each craft and number of hours; the bookings are then read once more to
+    compare them with their craft's two figures.
+    """
     per = per_booking(
         work_time(labtrans), ["craft"], {"hours": hours_sum_nulls_as_zero()}
     ).withColumn("hours", F.col("hours").cast("decimal(38,4)"))
-    medians = lower_median(per, "craft", "hours", "median").withColumnRenamed("craft", "_k")
-    with_median = per.join(medians, per["craft"].eqNullSafe(medians["_k"])).drop("_k")
-    deviations = with_median.withColumn("_dev", F.abs(F.col("hours") - F.col("median")))
-    mads = lower_median(deviations, "craft", "_dev", "mad").withColumnRenamed("craft", "_k")
-    scored = deviations.join(mads, deviations["craft"].eqNullSafe(mads["_k"])).select(
-        "labtransid",
-        "craft",
-        "hours",
-        F.col("median").cast("decimal(38,4)").alias("median"),
-        F.col("mad").cast("decimal(38,4)").alias("mad"),
-    )
-    far = (F.col("hours") > F.col("median") + spread * F.col("mad")) | (
-        F.col("hours") < F.col("median") - spread * F.col("mad")
-    )
-    return scored.where((F.col("mad") > 0) & far)
+    spark = labtrans.sparkSession
+    counted = write_table(
+        per.groupBy("craft", "hours").agg(F.count(F.lit(1)).alias("bookings")),
+        scratch_folder(spark, "booking-hours"),
+    )
+    same_craft = F.col("craft").eqNullSafe(F.col("_k"))
+    medians = lower_median(counted, "craft", "hours", "median", "bookings")
+    medians = medians.withColumnRenamed("craft", "_k")
+    deviations = counted.join(medians, same_craft).select(
+        "craft", "median", "bookings", F.abs(F.col("hours") - F.col("median")).alias("_dev")
+    )
+    mads = lower_median(deviations, "craft", "_dev", "mad", "bookings")
+    usual = write_table(
+        mads.where("mad > 0").join(medians, same_craft).select(
+            "_k",
+            F.col("median").cast("decimal(38,4)").alias("median"),
+            F.col("mad").cast("decimal(38,4)").alias("mad"),
+        ),
+        scratch_folder(spark, "usual-hours"),
+    )
+    far = F.abs(F.col("hours") - F.col("median")) > spread * F.col("mad")
+    return per.join(usual, same_craft & far).select("labtransid", "craft", "hours", "median", "mad")

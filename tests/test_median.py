@@ -21,6 +21,8 @@ def test_lower_median_matches_sorting(spark):
     rows += [("B", float(rng.randint(0, 3))) for _ in range(500)]  # few, repeated values
     rows += [(None, float(v)) for v in (5, 1, 3, 3)]  # a NULL group, even count
     rows += [("C", 7.0)]  # a single row
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r.m for r in lower_median(df, "g", "v", "m", buckets=16).collect()}
+    counted = [(g, v, 1) for g, v in rows] + [("D", 1.0, 2), ("D", 2.0, 1), ("D", 3.0, 4)]
+    rows += [("D", v) for v in (1.0, 1.0, 2.0, 3.0, 3.0, 3.0, 3.0)]
+    df = spark.createDataFrame(counted, "g string, v double, n int")
+    got = {r.g: r.m for r in lower_median(df, "g", "v", "m", "n", buckets=16).collect()}
     assert got == _brute(rows)
