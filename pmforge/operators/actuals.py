@@ -29,13 +29,13 @@ def work_bookings(labtrans: DataFrame, since: dt.date = params.ACTUALS_SINCE) ->
     )
 
 
-def completed_work_orders(workorder: DataFrame) -> DataFrame:
-    """Finished preventive and operational orders raised by a schedule."""
+def completed_work_orders(workorder: DataFrame, *carry: str) -> DataFrame:
+    """Finished preventive and operational orders raised by a schedule, with ``carry`` columns."""
     return workorder.where(
         F.col("pmnum").isNotNull()
         & F.col("status").isin(*COMPLETED_STATUSES)
         & F.col("worktype").isin(*PLANNED_WORK_TYPES)
-    ).select("wonum", "pmnum", "status", "worktype", "actfinish")
+    ).select("wonum", "pmnum", "status", "worktype", "actfinish", *carry)
 
 
 def work_order_hours(labtrans: DataFrame, since: dt.date = params.ACTUALS_SINCE) -> DataFrame:
