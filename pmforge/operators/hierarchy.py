@@ -14,113 +14,73 @@ Termination: while some unresolved chain still ends, the unresolved
 schedule nearest its end points at a resolved one and resolves in the next
 round, so the number of unresolved rows strictly falls. When a round
 resolves nothing, every remaining chain leads into a loop: those rows are
-cycles. The state is checkpointed after each round to keep the plan small.
+cycles. Each round writes its rows to a table; resolved rows stay where they
+were written and only the others take part in the next round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pmforge.operators.schedules import per_year
-from pmforge.session import checkpoint_root
+from pmforge.session import scratch_folder
+from pmforge.sources.sinks import write_table
 
 OK, BROKEN, CYCLE = "OK", "BROKEN", "CYCLE"
 
 
-def root_ancestors(
-    pm: DataFrame, carry: Sequence[str] = (), checkpoint_every: int = 4
-) -> DataFrame:
+def root_ancestors(pm: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Root, depth and chain status of every schedule row.
 
     ``pm`` has codes in canonical form. Returns ``pmnum, root_pmnum, depth,
     status`` plus the ``carry`` columns of the row. ``status`` is ``OK``,
     ``BROKEN`` or ``CYCLE``; root and depth are null unless ``OK``.
-
-    The state is hash-partitioned by ``pmnum`` and kept cached between
-    rounds, so each round shuffles only the unresolved rows (keyed by their
-    pointer); every ``checkpoint_every`` rounds it is checkpointed to the
-    shared checkpoint folder, which cuts the lineage a lost executor would
-    otherwise have to replay.
     """
-    spark = pm.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = pm.select("pmnum", "parent", *carry)
+    folder = scratch_folder(pm.sparkSession, "hierarchy")
     known = pm.select(F.col("pmnum").alias("parent")).distinct().withColumn("_known", F.lit(True))
-    state = (
-        nodes.join(known, "parent", "left")
-        .select(
-            "pmnum",
-            *carry,
-            F.when(F.col("parent").isNull(), F.lit(OK))
-            .when(F.col("_known").isNull(), F.lit(BROKEN))
-            .alias("status"),
-            F.when(F.col("parent").isNull(), F.col("pmnum")).alias("root_pmnum"),
-            F.when(F.col("parent").isNull(), F.lit(0))
-            .when(F.col("_known").isNotNull(), F.lit(1))
-            .cast("long")
-            .alias("depth"),
-            F.col("parent").alias("anc"),
-        )
-        .repartition(parts, "pmnum")
-        .checkpoint()
+    is_root = F.col("parent").isNull()
+    rows = pm.select("pmnum", "parent", *carry).join(known, "parent", "left").select(
+        "pmnum",
+        *carry,
+        F.when(is_root, F.lit(OK)).when(F.col("_known").isNull(), F.lit(BROKEN)).alias("status"),
+        F.when(is_root, F.col("pmnum")).alias("root_pmnum"),
+        F.when(is_root, F.lit(0)).when(F.col("_known"), F.lit(1)).alias("depth"),
+        F.col("parent").alias("anc"),
     )
-    pending = state.where(F.col("status").isNull()).count()
-    held: list[DataFrame] = []
-    rounds = 0
-    while pending:
-        rounds += 1
-        lookup = state.select(
+    resolved: list[DataFrame] = []
+    before = None
+    while True:
+        written = write_table(rows, f"{folder}/{len(resolved)}")
+        resolved.append(written.where(F.col("status").isNotNull()))
+        pending = written.where(F.col("status").isNull())
+        left = pending.count()
+        if left in (0, before):
+            break
+        before = left
+        ancestors = reduce(DataFrame.unionByName, [*resolved, pending]).select(
             F.col("pmnum").alias("anc"),
             F.col("status").alias("a_status"),
             F.col("root_pmnum").alias("a_root"),
             F.col("depth").alias("a_depth"),
             F.col("anc").alias("a_anc"),
         )
-        open_rows = state.where(F.col("status").isNull()).join(lookup, "anc", "left")
-        stepped = open_rows.select(
+        # Broken chains have no depth, which carries over in the sum.
+        rows = pending.join(ancestors, "anc").select(
             "pmnum",
             *carry,
             F.col("a_status").alias("status"),
-            F.when(F.col("a_status") == OK, F.col("a_root")).alias("root_pmnum"),
-            F.when(F.col("a_status").isin(BROKEN, CYCLE), F.lit(None))
-            .otherwise(F.col("depth") + F.col("a_depth"))
-            .cast("long")
-            .alias("depth"),
-            F.when(F.col("a_status").isNull(), F.col("a_anc")).alias("anc"),
-        )
-        state = (
-            state.where(F.col("status").isNotNull())
-            .unionByName(stepped)
-            .repartition(parts, "pmnum")
+            F.col("a_root").alias("root_pmnum"),
+            (F.col("depth") + F.col("a_depth")).alias("depth"),
+            F.col("a_anc").alias("anc"),
         )
-        if rounds % checkpoint_every == 0:
-            state = state.checkpoint()
-        else:
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(state)
-        still = state.where(F.col("status").isNull()).count()
-        # The new state is materialised; earlier cached rounds are no longer read.
-        while len(held) > 1 or (held and held[-1] is not state):
-            held.pop(0).unpersist()
-        if still == pending:
-            state = state.withColumn(
-                "status", F.coalesce(F.col("status"), F.lit(CYCLE))
-            ).withColumn("depth", F.when(F.col("status") == OK, F.col("depth")))
-            break
-        pending = still
-    result = state.select(
-        "pmnum",
-        "root_pmnum",
-        F.col("depth").cast("int").alias("depth"),
-        "status",
-        *carry,
+    loops = pending.withColumn("status", F.lit(CYCLE)).withColumn("depth", F.lit(None).cast("int"))
+    return reduce(DataFrame.unionByName, [*resolved, loops]).select(
+        "pmnum", "root_pmnum", "depth", "status", *carry
     )
-    return result
 
 
 def hierarchy_consistency(pm: DataFrame, pmforecastjp: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def test_chains_breaks_and_loops(spark):
     ]
     df = spark.createDataFrame(rows, SCHEMA)
     got = {r["pmnum"]: (r["root_pmnum"], r["depth"], r["status"])
-           for r in hierarchy.root_ancestors(df, checkpoint_every=2).collect()}
+           for r in hierarchy.root_ancestors(df).collect()}
     assert got == walk(rows)
     assert got["C39"] == ("C0", 39, "OK")
     assert got["T"][2] == "CYCLE" and got["E"][2] == "BROKEN"
