@@ -29,7 +29,7 @@ from pmforge.operators import (
     status,
     validation,
 )
-from pmforge.plans import capacity, forecast, levelling, lookahead, register
+from pmforge.plans import capacity, comparison, forecast, levelling, lookahead, register
 from pmforge.session import scratch_folder
 from pmforge.sources.reports import publish_report
 from pmforge.sources.sinks import read_upserted, write_table
@@ -429,6 +429,33 @@ def crew_capacity_gap(
     return capacity.crew_capacity_gap(t, roster, params.ForecastParams(as_of=as_of))
 
 
+def capacity_limited_schedule(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """The week in which each forecast occurrence can be finished with the crews on the roster."""
+    p = params.ForecastParams(as_of=as_of)
+    t = _tables(spark, tables_dir, "pm", "locations", "jobplan", "joblabor", "pmsequence")
+    roster = capacity.rostered_hours(read_table(spark, tables_dir, "crewroster"), p.as_of, p.horizon_end)
+    return capacity.finish_weeks(capacity.work_items(t, p), roster)
+
+
+def forecast_backtest(
+    spark: SparkSession,
+    tables_dir: str,
+    start: dt.date = dt.date(2025, 1, 1),
+    end: dt.date = dt.date(2026, 1, 1),
+) -> DataFrame:
+    """A past period forecast from what was known at its start, against the work done in it."""
+    return comparison.forecast_backtest(_forecast_tables(spark, tables_dir), start, end)
+
+
+def work_order_hours_forecast(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Monthly hours per cost centre, worked until the run date and forecast after it."""
+    return comparison.monthly_hours(_forecast_tables(spark, tables_dir), params.ForecastParams(as_of=as_of))
+
+
 # -- hierarchies and history comparisons -------------------------------------------
 
 
@@ -470,6 +497,11 @@ def pm_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.pm_compliance(t["workorder"], t["pm"])
 
 
+def failures_since_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Breakdowns after each schedule's services at the same location, and how soon they came."""
+    return history.failures_since_service(_tables(spark, tables_dir, "workorder")["workorder"])
+
+
 # -- input checks ------------------------------------------------------------------
 
 VALIDATED_TABLES = ("pm", "locations", "jobplan", "joblabor", "pmsequence", "workorder", "labtrans")

@@ -1,11 +1,11 @@
-"""Forecast labour hours of each craft against the hours its rostered crews have."""
+"""Forecast labour hours of each craft against the hours its rostered crews have, and when they get done."""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pmforge import params
@@ -39,15 +39,20 @@ def rostered_hours(crewroster: DataFrame, first_day: dt.date, end: dt.date) -> D
     )
 
 
+def _needed_hours() -> Column:
+    """Hours of a craft line in one occurrence, exact."""
+    needed = F.col("total_qty").cast("decimal(19,4)") * F.coalesce("estdur", F.lit(0).cast("decimal(18,4)"))
+    return needed.cast("decimal(28,8)")
+
+
 def crew_capacity_gap(t: Mapping[str, DataFrame], crewroster: DataFrame, p: params.ForecastParams) -> DataFrame:
     """Demand, available hours and their difference per week and craft, where there is either.
 
     A positive gap is a shortage. Work and crews without a craft form a group of their own.
     """
-    needed = F.col("total_qty").cast("decimal(19,4)") * F.coalesce("estdur", F.lit(0).cast("decimal(18,4)"))
     demand = craft_contributions(t, p).select(
         week_start_monday("occurrence_date").alias("week_start"), "craft",
-        needed.cast("decimal(28,8)").alias("demand"), F.lit(0).alias("workers"), F.lit(0).alias("available"),
+        _needed_hours().alias("demand"), F.lit(0).alias("workers"), F.lit(0).alias("available"),
     )
     rostered = rostered_hours(crewroster, p.as_of, p.horizon_end).select(
         "week_start", "craft", F.lit(0).alias("demand"), "workers", "available"
@@ -62,3 +67,68 @@ def crew_capacity_gap(t: Mapping[str, DataFrame], crewroster: DataFrame, p: para
         total("available").alias("available_hours"),
     )
     return sums.withColumn("gap_hours", (F.col("demand_hours") - F.col("available_hours")).cast(HOURS))
+
+
+def work_items(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
+    """Hours that each craft has to work for each occurrence, where there are any."""
+    return (
+        craft_contributions(t, p)
+        .groupBy("pmnum", "occurrence_date", "craft")
+        .agg(F.round(F.sum(_needed_hours()), 4).cast("decimal(28,4)").alias("hours"))
+        .where(F.col("hours") > 0)
+    )
+
+
+def finish_weeks(items: DataFrame, rostered: DataFrame) -> DataFrame:
+    """In which week each item is finished, if every craft works off its items in order of date.
+
+    ``items`` is from :func:`work_items`, ``rostered`` from :func:`rostered_hours`. Crews don't
+    start an item before the week it is due in, so hours without work lapse. What a craft has done
+    by the end of a week is therefore all its hours so far, less the most that lapsed by then: the
+    greatest lead of hours over work due at any earlier week's end. An item is finished in the first
+    week in which that reaches the item's place in the queue, counted in hours.
+
+    Places are summed by day and then within the day, so no task holds all items of a craft.
+    """
+    queue = items.select(
+        "*", F.to_date("occurrence_date").alias("_day"), week_start_monday("occurrence_date").alias("due_week")
+    )
+    so_far = Window.partitionBy("craft").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        queue.groupBy("craft", "_day").agg(F.sum("hours").alias("_hours"))
+        .select(
+            F.col("craft").alias("_craft"), F.col("_day").alias("_date"),
+            F.coalesce(F.sum("_hours").over(so_far), F.lit(0)).alias("_before"),
+        )
+    )
+    in_day = Window.partitionBy("craft", "_day").orderBy("occurrence_date", "pmnum").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    placed = (
+        queue.withColumn("_in_day", F.sum("hours").over(in_day))
+        .join(days, F.col("craft").eqNullSafe(F.col("_craft")) & (F.col("_day") == F.col("_date")))
+        .withColumn("_place", F.col("_before") + F.col("_in_day"))
+        .drop("_craft")
+    )
+
+    by_now = Window.partitionBy("craft").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weeks = (
+        queue.select("craft", F.col("due_week").alias("week"), "hours", F.lit(0).alias("available"))
+        .union(rostered.select("craft", "week_start", F.lit(0), F.greatest("available", F.lit(0))))
+        .groupBy("craft", "week").agg(F.sum("hours").alias("due"), F.sum("available").alias("available"))
+        .withColumn("_offered", F.sum("available").over(by_now))
+        .withColumn("_lead", F.col("_offered") - F.sum("due").over(by_now))
+        .withColumn("done", F.col("_offered") - F.greatest(F.lit(0), F.max("_lead").over(by_now)))
+        .where(F.col("available") > 0)
+        .groupBy(F.col("craft").alias("_craft"))
+        .agg(F.sort_array(F.collect_list(F.struct("week", "done"))).alias("_weeks"))
+    )
+    reached = F.filter("_weeks", lambda week: week.done >= F.col("_place"))
+    return (
+        placed.join(weeks, F.col("craft").eqNullSafe(F.col("_craft")), "left")
+        .withColumn("finish_week", F.get(reached, F.lit(0)).getField("week"))
+        .select(
+            "pmnum", "occurrence_date", "craft", F.col("hours").cast(HOURS).alias("hours"), "due_week", "finish_week",
+            (F.date_diff("finish_week", "due_week") / 7).cast("int").alias("weeks_late"),
+        )
+    )

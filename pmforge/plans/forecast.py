@@ -148,10 +148,13 @@ def blended_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataF
 
 
 def forecast_rows(
-    t: Mapping[str, DataFrame], p: params.ForecastParams, partitions: int | None = None
+    t: Mapping[str, DataFrame],
+    p: params.ForecastParams,
+    partitions: int | None = None,
+    until: dt.date | None = None,
 ) -> DataFrame:
-    """The occurrence forecast, unordered."""
-    occ = effective_occurrences(t, p, details=True, with_actuals=True, partitions=partitions)
+    """The occurrence forecast, unordered; with ``until``, only occurrences before that date."""
+    occ = effective_occurrences(t, p, details=True, with_actuals=True, until=until, partitions=partitions)
     active = (
         t["jobplan"]
         .where(F.col("status") == "ACTIVE")

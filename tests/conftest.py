@@ -9,6 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from pmforge.sources.tables import SCHEMAS
+
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
@@ -32,3 +34,17 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def tables(spark):
+    """Builds all tables from dicts; columns that are left out are null."""
+
+    def build(**given):
+        out = {}
+        for name, schema in SCHEMAS.items():
+            rows = [tuple(row.get(f.name) for f in schema.fields) for row in given.get(name, [])]
+            out[name] = spark.createDataFrame(rows, schema)
+        return out
+
+    return build
