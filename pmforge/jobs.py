@@ -436,7 +436,8 @@ def capacity_limited_schedule(
     p = params.ForecastParams(as_of=as_of)
     t = _tables(spark, tables_dir, "pm", "locations", "jobplan", "joblabor", "pmsequence")
     roster = capacity.rostered_hours(read_table(spark, tables_dir, "crewroster"), p.as_of, p.horizon_end)
-    return capacity.finish_weeks(capacity.work_items(t, p), roster)
+    items = write_table(capacity.work_items(t, p), scratch_folder(spark, "work-items"))
+    return capacity.finish_weeks(items, roster)
 
 
 def forecast_backtest(
