@@ -17,19 +17,18 @@ from pyspark.sql import functions as F
 from pmforge.llm.storage import row_key, stored
 
 MIN_SITES = 5
-MIN_WORDS = 5
 SKETCH_BITS = 12
 # Six standard errors of a sketch with 2^12 registers.
 NEAR = 0.10
 
 
-def _long_lines(documents: DataFrame, min_words: int) -> DataFrame:
+def _line_keys(documents: DataFrame) -> DataFrame:
     lines = documents.select(
         row_key("doc_id", "text").alias("document"), F.col("source").alias("site"), F.posexplode(F.split("text", "\n"))
     ).select("document", "site", "pos", F.trim("col", F.lit(" \t\r")).alias("line"))
     # Two hashes, so that no two lines of a corpus share a key by chance.
     key = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
-    return lines.where(F.regexp_count("line", F.lit(r"\S++")) >= min_words).select("document", "site", "pos", key.alias("line"))
+    return lines.where(F.col("line").rlike(r"(?U)\S")).select("document", "site", "pos", key.alias("line"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -56,20 +55,18 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return certain.select("line", "first").union(near.join(exact, "line").select("line", "first"))
 
 
-def without_widespread_lines(
-    documents: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS
-) -> DataFrame:
+def without_widespread_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``documents`` without the lines that at least ``min_sites`` sources share.
 
     Adds ``n_lines`` and ``n_removed``; ``text`` is what remains and ``n_chars``,
     where there is one, its length. Every document row stays, even if nothing of
-    its text does. Lines are compared without white space around them; those of
-    fewer than ``min_words`` words are left alone, as short phrases recur by
-    chance. Null texts have no lines and stay null, documents without source
+    its text does. Lines are compared without white space around them, however
+    short they are, as menus and notices often are; blank lines are left alone.
+    Null texts have no lines and stay null, documents without source
     don't count as a site, and an exact repeat of the row that keeps a line
     keeps it too.
     """
-    lines = stored(_long_lines(documents, min_words), "line-keys")
+    lines = stored(_line_keys(documents), "line-keys")
     shared = widespread_lines(lines, min_sites)
     removed = (
         lines.join(shared, "line")

@@ -114,11 +114,21 @@ def test_shared_lines_stay_once(make_documents, odd_texts):
     found = {r.doc_id: r for r in lines.without_widespread_lines(documents).collect()}
     assert len(found) == len(rows + few + odd)
     assert [i for i in range(1, 13) if notice in found[i].text] == [1]
-    assert found[2].text == "own text of page 2\nshort" and found[2].n_chars == len(found[2].text)
+    assert found[1].text.endswith("short") and found[1].n_removed == 0
+    assert found[2].text == "own text of page 2" and found[2].n_chars == len(found[2].text)
     assert all(found[d].text == t and found[d].n_removed == 0 for d, t, _ in few + odd)
     assert lines.without_widespread_lines(make_documents([])).count() == 0
 
 
+def test_short_shared_lines_go_too(make_documents):
+    """One word, three words and a sentence without spaces; blank lines are no text to remove."""
+    shared = ["Menu", "All rights reserved.", "版权所有,未经许可不得转载。"]
+    rows = [(i, "\n".join([f"page {i}", "", *shared, "\u3000", "end " * i]), f"site{i}") for i in range(1, 6)]
+    found = {r.doc_id: r for r in lines.without_widespread_lines(make_documents(rows)).collect()}
+    assert found[1].text == rows[0][1]
+    assert all(found[i].text == f"page {i}\n\n\u3000\n" + "end " * i and found[i].n_removed == 3 for i in range(2, 6))
+
+
 def test_mix_meets_targets(make_documents, odd_texts):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randrange(1, 40), "c" if i % 3 else "b") for i in range(300)]
