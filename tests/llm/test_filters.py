@@ -89,15 +89,15 @@ def test_held_out_toxic_documents_are_found(labelled):
     assert len(held) > 250 and right >= 0.98 * len(held)
 
 
-def test_pairs_of_terms_count(monkeypatch):
-    """Either word alone is harmless, both together are not: no sum of single weights says so as well."""
-    import numpy as np
-
-    monkeypatch.setattr(toxicity, "STEPS", 1_000)
-    present = np.array([[0, 0], [1, 0], [0, 1], [1, 1]] * 50, np.float32)
-    machine = toxicity.FactorizationMachine([1, 2], *toxicity._fit(present, present.prod(1)))
-    scores = [machine.score(np.array(t, int)) for t in ([], [0], [1], [0, 1])]
-    assert max(scores[:3]) < 0.1 and scores[3] > 0.9
+def test_pairs_of_terms_count(spark, make_documents):
+    """Either word alone is toxic, both together are harmless: no sum of single weights says so."""
+    rng = random.Random(7)
+    kinds = [rng.choice(["", "", "", "", "", "", "grumpf", "snarl", "grumpf snarl"]) for _ in range(3_000)]
+    rows = [(i, " ".join([*(f"w{rng.randrange(400)}" for _ in range(20)), kind]), "s") for i, kind in enumerate(kinds)]
+    labels = spark.createDataFrame([(i, int(kind in ("grumpf", "snarl"))) for i, kind in enumerate(kinds)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(make_documents(rows), labels).where("held_out").collect()
+    assert {kinds[r.doc_id] for r in found} == {"", "grumpf", "snarl", "grumpf snarl"}
+    assert all(r.predicted == (kinds[r.doc_id] in ("grumpf", "snarl")) for r in found)
 
 
 def test_toxicity_without_labels(labelled):
