@@ -4,8 +4,8 @@ A document is described by the terms that occur in it: its words and their
 first letters, hashed. A factorization machine weighs single terms and, through
 a few factors per term, every pair of them, so that an insult may count for
 more next to the name of a group. Only terms whose documents are labelled toxic
-clearly more or less often than others take part, which keeps the machine small
-and lets few examples suffice.
+clearly more or less often than others take part, however many they are, which
+keeps the machine small and lets few examples suffice.
 """
 
 from __future__ import annotations
@@ -23,8 +23,7 @@ from pmforge.llm.words import ascii_words
 
 # Labelled documents the machine learns from, chosen by hash.
 MAX_TRAINING_DOCUMENTS = 20_000
-# Terms that take part, and how many standard errors their rates differ at least.
-MAX_TERMS = 256
+# Standard errors by which the rates of a term that takes part differ at least.
 MIN_DEVIATION = 5.0
 PREFIX_LETTERS = 4
 TERM_BITS = 30
@@ -87,30 +86,40 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.intercept + self.weights[present].sum() + pairs / 2, -500, 500))))
 
 
-def _fit(present: np.ndarray, label: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """Intercept, weights and factors that minimise the log loss, by gradient descent (Adam)."""
-    n, width = present.shape
-    rate = label.mean()
-    factors = np.random.default_rng(0).normal(0, 0.01, (width, FACTORS))
-    # One row per term (weight, then factors), and a last row for the intercept.
-    params = np.vstack([np.column_stack([np.zeros(width), factors]), np.zeros(1 + FACTORS)]).astype(np.float32)
-    params[-1, 0] = np.log(rate / (1 - rate))
-    mean, square = np.zeros_like(params), np.zeros_like(params)
+def _fit(present: list[np.ndarray], label: np.ndarray, width: int) -> tuple[float, np.ndarray, np.ndarray]:
+    """Intercept, weights and factors that minimise the log loss, by gradient descent (Adam).
+
+    ``present`` holds the numbers of each example's terms, below ``width``; each
+    stands in some example. Only terms that are present take memory and time.
+    """
+    n, rate = len(label), label.mean()
+    # The intercept is a last term, without factors, that every example has.
+    last = np.array([width], np.int32)
+    terms = np.concatenate([part for found in present for part in (found, last)])
+    sizes = np.array([len(found) + 1 for found in present])
+    examples = np.repeat(np.arange(n, dtype=np.int32), sizes)[np.argsort(terms, kind="stable")]
+    by_example = np.cumsum(sizes) - sizes
+    seen = np.bincount(terms, minlength=width + 1)
+    by_term = np.cumsum(seen) - seen
+    # First row: weights; the others: factors.
+    params = np.zeros((1 + FACTORS, width + 1), np.float32)
+    params[1:, :-1] = np.random.default_rng(0).normal(0, 0.01, (width, FACTORS)).T
+    params[0, -1] = np.log(rate / (1 - rate))
+    mean, square, gradient = np.zeros_like(params), np.zeros_like(params), np.zeros_like(params)
     for step in range(1, STEPS + 1):
-        weights, factors, intercept = params[:-1, 0], params[:-1, 1:], params[-1, 0]
-        sums = present @ factors
-        pairs = ((sums**2).sum(1) - present @ (factors**2).sum(1)) / 2
-        error = (1 / (1 + np.exp(-(intercept + present @ weights + pairs))) - label) / n
-        by_term = present.T @ error
-        gradient = np.zeros_like(params)
-        gradient[:-1, 0] = by_term
-        gradient[:-1, 1:] = present.T @ (error[:, None] * sums) - by_term[:, None] * factors
-        gradient[:-1] += PENALTY * params[:-1]
-        gradient[-1, 0] = error.sum()
+        single, *sums = (np.add.reduceat(row[terms], by_example) for row in params)
+        squares = np.add.reduceat((params[1:] ** 2).sum(0)[terms], by_example)
+        pairs = (sum(total**2 for total in sums) - squares) / 2
+        error = ((1 / (1 + np.exp(-np.clip(single + pairs, -80, 80))) - label) / n).astype(np.float32)
+        gradient[0] = np.add.reduceat(error[examples], by_term)
+        for k, total in enumerate(sums, 1):
+            gradient[k] = np.add.reduceat((error * total)[examples], by_term) - gradient[0] * params[k]
+        gradient[1:, -1] = 0
+        gradient[:, :-1] += PENALTY * params[:, :-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         params -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-    return float(params[-1, 0]), params[:-1, 0], params[:-1, 1:]
+    return float(params[0, -1]), params[0, :-1], params[1:, :-1].T
 
 
 def train(examples: DataFrame) -> FactorizationMachine:
@@ -151,17 +160,19 @@ def train(examples: DataFrame) -> FactorizationMachine:
             .withColumn("deviation", F.abs(difference) / error)
             .where(F.col("deviation") >= MIN_DEVIATION)
         )
-        chosen = [row.term for row in counts.orderBy(F.desc("deviation"), "term").limit(MAX_TERMS).collect()]
+        chosen = [row.term for row in counts.orderBy(F.desc("deviation"), "term").select("term").collect()]
     if not chosen:
         intercept = float(np.log(rate / (1 - rate))) if n else -500.0
         return FactorizationMachine([], intercept, np.zeros(0), np.zeros((0, 1)))
-    wanted = F.array(*[F.lit(term) for term in chosen])
-    telling = described.select("label", F.array_intersect("terms", wanted).alias("terms")).toPandas()
     number = {term: i for i, term in enumerate(chosen)}
-    present = np.zeros((len(telling), len(chosen)), np.float32)
-    for row, terms in enumerate(telling["terms"]):
-        present[row, [number[term] for term in terms]] = 1
-    return FactorizationMachine(chosen, *_fit(present, telling["label"].to_numpy(np.float32)))
+
+    @F.pandas_udf("binary")
+    def numbers(found: pd.Series) -> pd.Series:
+        return pd.Series([np.array([number[t] for t in terms if t in number], np.int32).tobytes() for terms in found])
+
+    telling = described.select("label", numbers("terms").alias("numbers")).toPandas()
+    present = [np.frombuffer(found, np.int32) for found in telling["numbers"]]
+    return FactorizationMachine(chosen, *_fit(present, telling["label"].to_numpy(np.float32), len(chosen)))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -2,6 +2,7 @@
 
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -89,6 +90,19 @@ def test_held_out_toxic_documents_are_found(labelled):
     assert len(held) > 250 and right >= 0.98 * len(held)
 
 
+def test_every_telling_term_counts(spark, make_documents):
+    """Two hundred insults, each in three toxic examples only, are all known afterwards."""
+    rng = random.Random(6)
+    insults = [f"{a}{b}zz" for a in "bcdfghjklmnpqrst" for b in "aeiouxyvwzkqj"][:200]
+    plain = lambda: " ".join(f"{rng.randrange(10**6):06}" for _ in range(12))
+    ids = [i for i in range(20_000) if zlib.crc32(str(i).encode()) % 3 != 1][:6_000]
+    examples = [(i, plain() + (f" {insults[k // 3]}" if k < 600 else ""), "s") for k, i in enumerate(ids)]
+    new = [(20_000 + k, f"{plain()} {insult}", "s") for k, insult in enumerate(insults)]
+    labels = spark.createDataFrame([(i, int(k < 600)) for k, i in enumerate(ids)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(make_documents(examples + new), labels).where("doc_id >= 20000").collect()
+    assert len(found) == 200 and all(r.predicted == 1 for r in found)
+
+
 def test_pairs_of_terms_count(spark, make_documents):
     """Either word alone is toxic, both together are harmless: no sum of single weights says so."""
     rng = random.Random(7)
