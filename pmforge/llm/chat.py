@@ -22,6 +22,8 @@ LEARNT_ROLE = "assistant"
 CONTROL = r"</?s>|\[/?INST\]"
 _TAIL = r"(/?s>|/?INST\])"
 TURN = r"(?s)<s>(.*?)\[INST\](.*?)\[/INST\]</s>"
+# Characters of the blocks in which spans are looked up.
+BLOCK = 4096
 
 
 def escape(text: Column) -> Column:
@@ -48,6 +50,18 @@ def parse_turns(formatted: Column) -> Column:
     )
 
 
+def _blocks(formatted: Column) -> Column:
+    """The text in blocks: finding a place in a long text means reading all that stands before it."""
+    return F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+
+
+def _cut(blocks: Column, span: Column) -> Column:
+    """Source text that stands in ``span``, a (start, length) of the formatted text."""
+    first, last = (F.floor(place / BLOCK).cast("int") for place in (span.start, span.start + span.length))
+    touched = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return unescape(touched.substr((span.start % BLOCK + 1).cast("int"), span.length.cast("int")))
+
+
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id``, ``formatted``, ``loss_spans``, ``round_trip``.
 
@@ -105,9 +119,10 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     ``loss_sha256`` covers the texts under the loss mask, with nothing between.
     """
     read = format_conversations(conversations).select(
-        "conv_id", "formatted", "round_trip", parse_turns(F.col("formatted")).alias("turns")
+        "conv_id", "formatted", "loss_spans", "round_trip",
+        parse_turns(F.col("formatted")).alias("turns"), _blocks(F.col("formatted")).alias("blocks"),
     )
-    learnt = F.array_join(F.filter("turns", lambda t: t.role == LEARNT_ROLE).getField("text"), "")
+    learnt = F.array_join(F.transform("loss_spans", lambda span: _cut(F.col("blocks"), span)), "")
     said = F.array_join(F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n"))), "")
     return read.select(
         "conv_id",

@@ -2,6 +2,8 @@
 
 import hashlib
 
+from pyspark.sql import functions as F
+
 from pmforge.llm import chat
 
 SCHEMA = "conv_id long, turn long, role string, text string, start string"
@@ -36,5 +38,19 @@ def test_loss_spans_cover_the_assistants_texts(spark):
     assert row.formatted.count("</s>") == 3
 
 
+def test_digests_follow_the_loss_mask(spark, monkeypatch):
+    """With a mask that leaves out the first character of each text, so does the digest."""
+    turns = [(1, i, ("user", "assistant")[i % 2], f"{i} \U0001f600 </s> " + "x" * 1_500, "") for i in range(12)]
+    right = chat.format_conversations
+
+    def shifted(conversations):
+        spans = F.transform("loss_spans", lambda s: F.struct((s.start + 1).alias("start"), (s.length - 1).alias("length")))
+        return right(conversations).withColumn("loss_spans", spans)
+
+    monkeypatch.setattr(chat, "format_conversations", shifted)
+    row = chat.conversation_digests(spark.createDataFrame(turns, SCHEMA)).first()
+    assert row.loss_sha256 == sha("".join(text[1:] for _, _, role, text, _ in turns if role == "assistant"))
+
+
 def test_empty_table(spark):
     assert chat.conversation_digests(spark.createDataFrame([], SCHEMA)).count() == 0
