@@ -71,6 +71,21 @@ def test_every_notice_is_found_with_words_changed():
     assert found["labels"] == "bsd" and 0.75 < found["score"] < 1
 
 
+def test_later_paragraphs_tell_their_licence():
+    """Each disclaimer gets its own label only, although they share most of their words."""
+    shared = (
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+        "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+        "THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+        "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    )
+    texts = [(label, text) for label in ("bsd", "isc", "unlicense", "mit") for text in NOTICES[label][1:]]
+    texts += [("mit", shared.format("AUTHORS OR COPYRIGHT HOLDERS")), ("unlicense", shared.format("AUTHORS"))]
+    scanner = licenses.NoticeScanner()
+    assert len(texts) == 13
+    assert [scanner.describe(text.encode())["labels"] for _, text in texts] == [label for label, _ in texts]
+
+
 @pytest.fixture
 def labelled(spark, make_documents, odd_texts):
     rng = random.Random(4)
