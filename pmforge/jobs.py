@@ -18,6 +18,7 @@ from pmforge import params, streaming
 from pmforge.operators import (
     actuals,
     bookings,
+    changes,
     crews,
     estimates,
     hierarchy,
@@ -29,12 +30,12 @@ from pmforge.operators import (
     status,
     validation,
 )
-from pmforge.plans import capacity, comparison, forecast, levelling, lookahead, register
+from pmforge.plans import adherence, capacity, comparison, forecast, levelling, lookahead, register, visits
 from pmforge.session import scratch_folder
-from pmforge.sources.reports import publish_report
+from pmforge.sources.reports import publish_report, read_report
 from pmforge.sources.sinks import read_upserted, write_table
 from pmforge.sources.streams import stream_table
-from pmforge.sources.tables import SCHEMAS, code, load_tables, normalise_codes, read_table
+from pmforge.sources.tables import SCHEMAS, load_tables, normalise_codes, read_table
 
 _P = params.ForecastParams()
 
@@ -64,22 +65,9 @@ def forecastable_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_level_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active top-level schedules of the register's work groups."""
-    pm = read_table(spark, tables_dir, "pm")
-    keyed = pm.withColumns(
-        {"_pmnum": code("pmnum"), "_status": code("status"), "_workgroup": code("workgroup")}
-    )
-    top = keyed.where(
-        F.col("parent").isNull()
-        & (F.col("_status") == "ACTIVE")
-        & F.col("_workgroup").isin(*params.REGISTER_WORKGROUPS)
-    )
-    return top.select(
-        F.col("_pmnum").alias("pmnum"),
-        F.col("_workgroup").alias("workgroup"),
-        F.col("_status").alias("status"),
-        "description",
-        "location",
-        "jpnum",
+    pm = normalise_codes(read_table(spark, tables_dir, "pm"), "pm", ("pmnum", "workgroup", "status"))
+    return schedules.top_level_schedules(pm).select(
+        "pmnum", "workgroup", "status", "description", "location", "jpnum"
     )
 
 
@@ -308,15 +296,20 @@ def status_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status.status_change_counts(read_table(spark, tables_dir, "pmstatus"))
 
 
+def active_schedules_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of schedules active and in draft on every day of the status history."""
+    return status.active_schedules_by_day(_tables(spark, tables_dir, "pmstatus")["pmstatus"])
+
+
 # -- reports -------------------------------------------------------------------------
 
 
 def occurrence_forecast(
     spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
 ) -> DataFrame:
-    """The occurrence forecast for a run date, written as a report and read back in order."""
+    """The occurrence forecast for a run date in report order, written as a report."""
     rows = forecast.forecast_rows(_forecast_tables(spark, tables_dir), params.ForecastParams(as_of=as_of))
-    return forecast.in_report_order(publish_report(rows, "occurrence_forecast", as_of))
+    return publish_report(rows, "occurrence_forecast", as_of, in_order=forecast.in_report_order)
 
 
 def forecast_hours_by_cost_centre(
@@ -359,8 +352,9 @@ def workshop_lookahead(
 ) -> DataFrame:
     """Stored occurrences of workshop groups over the coming year, written as a report."""
     t = _tables(spark, tables_dir, "pm", "pmforecast", "pmforecastjp", "locations", "alndomain")
-    rows = publish_report(lookahead.lookahead_rows(t), "workshop_lookahead", as_of)
-    return lookahead.in_report_order(rows)
+    return publish_report(
+        lookahead.lookahead_rows(t), "workshop_lookahead", as_of, in_order=lookahead.in_report_order
+    )
 
 
 def stored_forecast_window(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,18 +402,34 @@ def publish_reports(
         workshop_lookahead: None,
         schedule_register: None,
     }
-    written = [
-        report(spark, tables_dir, as_of).agg(
-            F.lit(report.__name__).alias("report"),
-            F.lit(as_of).alias("as_of"),
-            F.count(F.lit(1)).alias("row_count"),
-            (F.coalesce(F.sum(hours), F.lit(0)) if hours else F.lit(None)).cast("decimal(38,2)").alias("hours"),
+    written = []
+    for report, hours in reports.items():
+        report(spark, tables_dir, as_of)
+        total = F.coalesce(F.sum(hours), F.lit(0)) if hours else F.lit(None)
+        written.append(
+            read_report(spark, report.__name__, as_of).agg(
+                F.lit(report.__name__).alias("report"),
+                F.lit(as_of).alias("as_of"),
+                F.count(F.lit(1)).alias("row_count"),
+                total.cast("decimal(38,2)").alias("hours"),
+            )
         )
-        for report, hours in reports.items()
-    ]
     return reduce(DataFrame.union, written)
 
 
+def visit_bundles(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """Forecast occurrences at one location within a week, merged into visits."""
+    rows = forecast.forecast_rows(_forecast_tables(spark, tables_dir), params.ForecastParams(as_of=as_of))
+    work = write_table(visits.daily_work(rows), scratch_folder(spark, "daily-work"))
+    return visits.visit_bundles(work)
+
+
+def forecast_totals(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """Forecast hours by location, facility and cost centre, and in total."""
+    p = params.ForecastParams(as_of=as_of)
+    return forecast.forecast_totals(forecast.forecast_rows(_forecast_tables(spark, tables_dir), p))
+
+
 def crew_capacity_gap(
     spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
 ) -> DataFrame:
@@ -503,6 +513,24 @@ def failures_since_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.failures_since_service(_tables(spark, tables_dir, "workorder")["workorder"])
 
 
+def time_to_failure_curves(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
+) -> DataFrame:
+    """Share of services not yet followed by a breakdown, by days since the service, per job plan."""
+    t = _tables(spark, tables_dir, "workorder", "pm")
+    return history.time_to_failure_curves(t["workorder"], t["pm"], as_of)
+
+
+def service_adherence(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """Every past due date with the order that served it, and how late that was."""
+    return adherence.service_adherence(_tables(spark, tables_dir, "pm", "locations", "jobplan", "workorder"), as_of)
+
+
+def hours_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady monthly hours for each craft."""
+    return changes.hours_change_points(monthly_actual_hours_by_craft(spark, tables_dir))
+
+
 # -- input checks ------------------------------------------------------------------
 
 VALIDATED_TABLES = ("pm", "locations", "jobplan", "joblabor", "pmsequence", "workorder", "labtrans")
@@ -588,6 +616,17 @@ def streaming_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_upserted(spark, table, ("pmnum",))
 
 
+def missed_service_alerts(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """One alert per due service without a booking within two weeks, from the booking stream."""
+    table, checkpoint = _stream_folders(spark, "missed_services")
+    t = _tables(spark, tables_dir, "pm", "locations", "jobplan", "workorder")
+    due = adherence.past_due_dates(t, as_of).select("pmnum", F.explode("due_dates").alias("due_date"))
+    due = write_table(due, table + "_due_dates")
+    stream = stream_table(spark, tables_dir, "labtrans")
+    streaming.run_available(streaming.missed_services(stream, t["workorder"], due, table, checkpoint))
+    return streaming.missed_service_alerts(spark, table, as_of)
+
+
 # -- estimates and timesheet review ----------------------------------------------
 
 

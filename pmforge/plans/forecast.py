@@ -223,6 +223,30 @@ def location_workload(t: Mapping[str, DataFrame], p: params.ForecastParams) -> D
     )
 
 
+def forecast_totals(rows: DataFrame) -> DataFrame:
+    """Forecast occurrences and hours of each location, facility and cost centre, and of all together.
+
+    ``level`` says what a row adds up; the columns below that level are null. One pass over the ``rows`` of
+    :func:`forecast_rows` gives all levels: rows are summed by location before the higher levels are formed.
+    """
+    keys = ("pm_rc", "facility", "pm_location")
+    by_location = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("occurrences"),
+        F.sum("forecast_scheduled_hrs").alias("scheduled_hrs"),
+        F.sum("forecast_avg_actual_hrs").alias("blended_hrs"),
+    )
+    level = F.when(F.grouping("pm_location") == 0, "location").when(F.grouping("facility") == 0, "facility").when(
+        F.grouping("pm_rc") == 0, "cost centre"
+    ).otherwise("total")
+    totals = by_location.rollup(*keys).agg(
+        level.alias("level"),
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("scheduled_hrs").cast("decimal(38,2)").alias("scheduled_hrs"),
+        F.sum("blended_hrs").cast("decimal(38,2)").alias("blended_hrs"),
+    )
+    return totals.where(F.col("occurrences") > 0).select("level", *keys, "occurrences", "scheduled_hrs", "blended_hrs")
+
+
 def craft_contributions(
     t: Mapping[str, DataFrame], p: params.ForecastParams, how: str = "inner"
 ) -> DataFrame:

@@ -3,36 +3,43 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pmforge.session import checkpoint_root
+from pmforge.session import checkpoint_root, scratch_folder
+from pmforge.sources.sinks import write_table
 
 
-def _table(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark)}/pmforge/reports/{name}"
+def report_path(spark: SparkSession, name: str, run_date: dt.date) -> str:
+    """Folder that holds a report's result for ``run_date``."""
+    return f"{checkpoint_root(spark)}/pmforge/reports/{name}/run_date={run_date}"
 
 
-def publish_report(df: DataFrame, name: str, run_date: dt.date, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as the report's result for ``run_date`` and return a scan of it.
+def publish_report(
+    df: DataFrame,
+    name: str,
+    run_date: dt.date,
+    partition_by: tuple[str, ...] = (),
+    in_order: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Write ``df`` as the report's result for ``run_date`` and return it.
 
-    Each run writes a folder of its own, and :func:`read_report` takes the
-    latest one of a run date. So a new run replaces the earlier result only once
-    it is complete, nobody reading the old one is disturbed, and other run dates
-    stay as they are.
+    ``in_order`` sorts the rows and may drop or rewrite the columns it needed for that. The rows are
+    computed into a scratch table first. Only then do they replace the earlier result of that run date,
+    so a run that fails on the way leaves it as it was; other run dates are never touched.
     """
-    written = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{_table(df.sparkSession, name)}/run_date={run_date}/written={written}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-def read_report(spark: SparkSession, name: str, run_date: dt.date) -> DataFrame:
-    """The latest complete result of a report for ``run_date``."""
-    results = f"{_table(spark, name)}/run_date={run_date}"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(results)
-    latest = files.agg(F.max(F.regexp_extract("path", "/(written=[^/]+)/", 1))).first()[0]
-    return spark.read.parquet(f"{results}/{latest}")
+    spark = df.sparkSession
+    rows = write_table(df, scratch_folder(spark, f"report-rows/{name}"))
+    result = in_order(rows) if in_order else rows
+    writer = result.write.mode("overwrite")
+    if partition_by and not rows.isEmpty():  # without rows there are no partitions to keep the columns in
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(report_path(spark, name, run_date))
+    return result
+
+
+def read_report(spark: SparkSession, name: str, run_date: dt.date, ordered: bool = False) -> DataFrame:
+    """The result of a report for ``run_date``; with ``ordered``, its rows in the order they were written."""
+    stored = spark.read.parquet(report_path(spark, name, run_date))
+    return stored.orderBy("_metadata.file_name", "_metadata.row_index") if ordered else stored

@@ -17,6 +17,7 @@ from pmforge.streaming.bookings import (
     work_order_hours,
 )
 from pmforge.streaming.runner import run_available
+from pmforge.streaming.services import missed_service_alerts, missed_services
 from pmforge.streaming.status import latest_status
 
 __all__ = [
@@ -24,6 +25,8 @@ __all__ = [
     "clean_bookings",
     "daily_hours_by_craft",
     "latest_status",
+    "missed_service_alerts",
+    "missed_services",
     "run_available",
     "schedule_actuals",
     "work_order_hours",

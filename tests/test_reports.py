@@ -6,9 +6,11 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
+import pytest
+
 from pmforge import jobs
 from pmforge.plans.capacity import rostered_hours
-from pmforge.sources.reports import publish_report, read_report
+from pmforge.sources.reports import publish_report, read_report, report_path
 from pmforge.sources.tables import SCHEMAS
 
 FIRST, SECOND = dt.date(2026, 7, 1), dt.date(2027, 7, 1)
@@ -22,8 +24,27 @@ def test_a_new_result_replaces_that_run_date_only(spark):
     assert publish_report(rows.where("id = 2"), name, FIRST).columns == ["id", "month"]
     assert [r.id for r in read_report(spark, name, FIRST).collect()] == [2]
     assert [r.id for r in read_report(spark, name, SECOND).collect()] == [0]
-    publish_report(rows.limit(0), name, FIRST)
+    publish_report(rows.limit(0), name, FIRST, partition_by=("month",))
     assert read_report(spark, name, FIRST).count() == 0
+    assert sorted(read_report(spark, name, FIRST).columns) == ["id", "month"]
+    assert [r.id for r in read_report(spark, name, SECOND).collect()] == [0]
+
+
+def test_a_failed_run_leaves_the_earlier_result(spark):
+    name = f"test-{uuid.uuid4().hex}"
+    publish_report(spark.range(3), name, FIRST)
+    with pytest.raises(Exception, match="no more"):
+        publish_report(spark.range(2).selectExpr("if(id = 1, raise_error('no more'), id) AS id"), name, FIRST)
+    assert read_report(spark, name, FIRST).count() == 3
+
+
+def test_stored_rows_keep_their_order(spark):
+    name = f"test-{uuid.uuid4().hex}"
+    rows = spark.range(5_000).selectExpr("id", "hash(id) AS k", "repeat('x', int(id % 50)) AS filler").repartition(4)
+    in_order = lambda df: df.repartitionByRange(6, "k").sortWithinPartitions("k").select("id", "filler")
+    publish_report(rows, name, FIRST, in_order=in_order)
+    expected = [r.id for r in rows.orderBy("k").collect()]
+    assert [r.id for r in read_report(spark, name, FIRST, ordered=True).collect()] == expected
 
 
 def test_published_reports_agree(spark, data_root):
@@ -34,8 +55,18 @@ def test_published_reports_agree(spark, data_root):
     }
     assert found["occurrence_forecast"].hours == found["forecast_hours_by_cost_centre"].hours > 0
     assert found["workshop_lookahead"].hours is None
+    again = jobs.publish_reports(spark, tables).collect()
+    assert {r.report: r for r in again} == found
     for name, row in found.items():
-        assert read_report(spark, name, FIRST).count() == row.row_count
+        assert spark.read.parquet(report_path(spark, name, FIRST)).count() == row.row_count
+
+
+@pytest.mark.parametrize("report", [jobs.occurrence_forecast, jobs.workshop_lookahead])
+def test_stored_reports_are_what_the_job_returns(spark, data_root, report):
+    returned = report(spark, f"{data_root}/odd")
+    stored = read_report(spark, report.__name__, FIRST, ordered=True)
+    assert stored.dtypes == returned.dtypes
+    assert stored.collect() == returned.collect()
 
 
 def test_forecast_keeps_its_order_and_run_date(spark, data_root):
