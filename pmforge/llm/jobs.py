@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pmforge.llm import decontamination, licenses, lines, mixing, simhash, toxicity, urls, vectors, warc
+from pmforge.llm import decontamination, licenses, lines, mixing, search, simhash, toxicity, urls, vectors, warc
 from pmforge.session import scratch_folder
 
 # Sites the crawl leaves out, and the parts of them it keeps.
@@ -77,3 +77,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return search.nearest_neighbours(embeddings, embeddings.where("vec_id % 100 = 0"))
