@@ -27,10 +27,21 @@ from pmforge.operators import (
     recurrence,
     schedules,
     sequences,
+    similarity,
     status,
     validation,
 )
-from pmforge.plans import adherence, capacity, comparison, forecast, levelling, lookahead, register, visits
+from pmforge.plans import (
+    adherence,
+    capacity,
+    comparison,
+    forecast,
+    levelling,
+    lookahead,
+    ranges,
+    register,
+    visits,
+)
 from pmforge.session import scratch_folder
 from pmforge.sources.reports import publish_report, read_report
 from pmforge.sources.sinks import read_upserted, write_table
@@ -131,6 +142,19 @@ def expand_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recurrence.expand_occurrences(sched, params.DEFAULT_AS_OF)
 
 
+def redundant_schedules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Schedules that largely repeat another one at the same location."""
+    t = _tables(spark, tables_dir, "pm", "jobplan", "joblabor")
+    items = similarity.schedule_items(t["pm"], t["jobplan"], t["joblabor"])
+    return similarity.redundant_schedules(write_table(items, scratch_folder(spark, "schedule-items")))
+
+
+def plan_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job plans whose text fits each work order that belongs to no schedule."""
+    workorder = normalise_codes(read_table(spark, tables_dir, "workorder"), "workorder", ("pmnum",))
+    return similarity.plan_suggestions(workorder, _tables(spark, tables_dir, "jobplan")["jobplan"])
+
+
 # -- crews and sequence rules ---------------------------------------------------
 
 
@@ -430,6 +454,17 @@ def forecast_totals(spark: SparkSession, tables_dir: str, as_of: dt.date = param
     return forecast.forecast_totals(forecast.forecast_rows(_forecast_tables(spark, tables_dir), p))
 
 
+def forecast_ranges(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """Likely range of forecast hours per cost centre and month."""
+    t = _forecast_tables(spark, tables_dir)
+    rows = forecast.forecast_rows(t, params.ForecastParams(as_of=as_of)).select(
+        "pm_rc", "occurrence_date", "pm_number", "forecast_scheduled_hrs", "avg_actual_hrs_per_occurrence"
+    )
+    orders = actuals.completed_work_orders(t["workorder"]).select("wonum", "pmnum")
+    past = ranges.order_hours(actuals.work_order_hours(t["labtrans"]), orders)
+    return ranges.forecast_ranges(write_table(rows, scratch_folder(spark, "forecast-rows")), past)
+
+
 def crew_capacity_gap(
     spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF
 ) -> DataFrame:

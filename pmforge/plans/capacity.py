@@ -98,19 +98,12 @@ def finish_weeks(items: DataFrame, rostered: DataFrame) -> DataFrame:
         queue.groupBy("craft", "_day").agg(F.sum("hours").alias("_hours"))
         .select(
             F.col("craft").alias("_craft"), F.col("_day").alias("_date"),
-            F.coalesce(F.sum("_hours").over(so_far), F.lit(0)).alias("_before"),
+            F.coalesce(F.sum("_hours").over(so_far), F.lit(0)).alias("_before"), "_hours",
         )
     )
     in_day = Window.partitionBy("craft", "_day").orderBy("occurrence_date", "pmnum").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    placed = (
-        queue.withColumn("_in_day", F.sum("hours").over(in_day))
-        .join(days, F.col("craft").eqNullSafe(F.col("_craft")) & (F.col("_day") == F.col("_date")))
-        .withColumn("_place", F.col("_before") + F.col("_in_day"))
-        .drop("_craft")
-    )
-
     by_now = Window.partitionBy("craft").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weeks = (
         queue.select("craft", F.col("due_week").alias("week"), "hours", F.lit(0).alias("available"))
@@ -120,12 +113,21 @@ def finish_weeks(items: DataFrame, rostered: DataFrame) -> DataFrame:
         .withColumn("_lead", F.col("_offered") - F.sum("due").over(by_now))
         .withColumn("done", F.col("_offered") - F.greatest(F.lit(0), F.max("_lead").over(by_now)))
         .where(F.col("available") > 0)
-        .groupBy(F.col("craft").alias("_craft"))
-        .agg(F.sort_array(F.collect_list(F.struct("week", "done"))).alias("_weeks"))
+        .withColumn("done_before", F.lag("done", 1, 0).over(Window.partitionBy("craft").orderBy("week")))
+        .groupBy("craft")
+        .agg(F.sort_array(F.collect_list(F.struct("week", "done", "done_before"))).alias("_all_weeks"))
     )
-    reached = F.filter("_weeks", lambda week: week.done >= F.col("_place"))
+    # The items of a day are finished in few weeks; only these are searched for each item.
+    possible = F.filter(
+        "_all_weeks", lambda w: (w.done >= F.col("_before")) & (w.done_before < F.col("_before") + F.col("_hours"))
+    )
+    days = days.join(weeks, F.col("_craft").eqNullSafe(F.col("craft")), "left").select(
+        "_craft", "_date", "_before", possible.alias("_weeks")
+    )
+    reached = F.filter("_weeks", lambda week: week.done >= F.col("_before") + F.col("_in_day"))
     return (
-        placed.join(weeks, F.col("craft").eqNullSafe(F.col("_craft")), "left")
+        queue.withColumn("_in_day", F.sum("hours").over(in_day))
+        .join(days, F.col("craft").eqNullSafe(F.col("_craft")) & (F.col("_day") == F.col("_date")))
         .withColumn("finish_week", F.get(reached, F.lit(0)).getField("week"))
         .select(
             "pmnum", "occurrence_date", "craft", F.col("hours").cast(HOURS).alias("hours"), "due_week", "finish_week",

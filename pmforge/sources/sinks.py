@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,14 +76,21 @@ def read_upserted(
     ones are never read and may be deleted.
     """
     if batch_id is None:
-        files = spark.read.parquet(path).inputFiles()
-        batch_id = max(int(re.search(rf"{UPSERT_BATCH}=(-?\d+)/", f)[1]) for f in files)
+        batch_id = _newest_batch(spark, path)
     log = _log_until(spark, path, batch_id, full_every)
     if only is not None:
         log = log.join(only.select(*keys).distinct(), list(keys), "left_semi")
     return _latest_rows(log, keys)
 
 
+def _newest_batch(spark: SparkSession, path: str) -> int:
+    """Greatest batch of a log, from the names of its folders alone."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).listStatus(folder)
+    names = [status.getPath().getName() for status in found]
+    return max(int(name.removeprefix(f"{UPSERT_BATCH}=")) for name in names if name.startswith(f"{UPSERT_BATCH}="))
+
+
 def _log_until(spark: SparkSession, path: str, batch_id: int, full_every: int) -> DataFrame:
     """The log up to ``batch_id``, from the last full batch before it.
 
