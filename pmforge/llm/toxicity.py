@@ -4,8 +4,9 @@ A document is described by the terms that occur in it: its words and their
 first letters, hashed. A factorization machine weighs single terms and, through
 a few factors per term, every pair of them, so that an insult may count for
 more next to the name of a group. Only terms whose documents are labelled toxic
-clearly more or less often than others take part, however many they are, which
-keeps the machine small and lets few examples suffice.
+clearly more or less often than others take part, and terms that make this
+difference only next to another term. This keeps the machine small and lets few
+examples suffice.
 """
 
 from __future__ import annotations
@@ -25,6 +26,10 @@ from pmforge.llm.words import ascii_words
 MAX_TRAINING_DOCUMENTS = 20_000
 # Standard errors by which the rates of a term that takes part differ at least.
 MIN_DEVIATION = 5.0
+# The same for two terms together, of which far more are compared, and the share of the examples
+# that each of them stands in. Rarer terms hardly ever meet by chance.
+MIN_PAIR_DEVIATION = 7.0
+MIN_PAIR_SHARE = 0.02
 PREFIX_LETTERS = 4
 TERM_BITS = 30
 # Words remembered with their terms in each Python worker.
@@ -122,6 +127,43 @@ def _fit(present: list[np.ndarray], label: np.ndarray, width: int) -> tuple[floa
     return float(params[0, -1]), params[0, :-1], params[1:, :-1].T
 
 
+def terms_telling_in_pairs(present: list[np.ndarray], label: np.ndarray, width: int) -> np.ndarray:
+    """Numbers of the terms below ``width`` that tell toxic examples apart together with another one.
+
+    Two terms do if the toxic share among the examples with both is clearly out of line with the shares
+    for either, for all, and with the two differences added up. There are as many clean examples as toxic ones.
+    """
+    rng = np.random.default_rng(0)
+    few = min(int(label.sum()), int(len(label) - label.sum()))
+    rows = np.concatenate([rng.permutation(np.flatnonzero(label == kind))[:few] for kind in (0, 1)])
+    both, toxic = np.zeros((2, width, width), np.float32)
+    for at in range(0, len(rows), 1_000):
+        part = rows[at : at + 1_000]
+        has = np.zeros((len(part), width), np.float32)
+        for row, example in zip(has, part):
+            row[present[example][present[example] < width]] = 1
+        both += has.T @ has
+        has = has[label[part] == 1]
+        toxic += has.T @ has
+    logit = lambda share: np.log(share / (1 - share))
+    telling = np.zeros(width, bool)
+    single = (toxic.diagonal() + 0.5) / (both.diagonal() + 1)
+    for i in range(width):
+        added = 1 / (1 + np.exp(-(logit(single[i]) + logit(single))))
+        expected = np.stack([added, single, np.full(width, single[i]), np.full(width, 0.5)])
+        low, high = expected.min(0), expected.max(0)
+        error = lambda share: np.sqrt(both[i] * share * (1 - share)) + 1e-6
+        beyond = np.maximum((toxic[i] - both[i] * high) / error(high), (both[i] * low - toxic[i]) / error(low))
+        telling |= (beyond >= MIN_PAIR_DEVIATION) & (np.arange(width) != i)
+    return np.flatnonzero(telling)
+
+
+def _constant(rate: float) -> FactorizationMachine:
+    """A machine that gives every text the same score."""
+    intercept = float(np.log(rate / (1 - rate))) if rate else -500.0
+    return FactorizationMachine([], intercept, np.zeros(0), np.zeros((0, 1)))
+
+
 def train(examples: DataFrame) -> FactorizationMachine:
     """Fit a machine on ``text`` and ``label`` (0 or 1).
 
@@ -142,37 +184,39 @@ def train(examples: DataFrame) -> FactorizationMachine:
         examples.select(
             F.col("label").cast("double").alias("label"), described_by(F.col("text").cast("binary")).alias("found")
         )
-        .groupBy("label", "found.signature").agg(F.first("found.terms").alias("terms"))
-        .select("label", "terms"),
+        .groupBy("label", "found.signature").agg(F.min("found.terms").alias("terms")),
         "term-sets",
     )
     n, toxic = described.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     rate = (toxic + 0.5) / (n + 1) if n else 0.0
-    chosen: list[int] = []
-    if 0 < toxic < n:
-        pooled = F.col("seen") / n
-        error = F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / (n - toxic)))
-        difference = F.col("toxic") / toxic - (F.col("seen") - F.col("toxic")) / (n - toxic)
-        counts = (
-            described.select("label", F.explode("terms").alias("term"))
-            .groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
-            .where(F.col("seen") < n)
-            .withColumn("deviation", F.abs(difference) / error)
-            .where(F.col("deviation") >= MIN_DEVIATION)
-        )
-        chosen = [row.term for row in counts.orderBy(F.desc("deviation"), "term").select("term").collect()]
-    if not chosen:
-        intercept = float(np.log(rate / (1 - rate))) if n else -500.0
-        return FactorizationMachine([], intercept, np.zeros(0), np.zeros((0, 1)))
-    number = {term: i for i, term in enumerate(chosen)}
+    if not 0 < toxic < n:
+        return _constant(rate)
+    pooled = F.col("seen") / n
+    error = F.sqrt(pooled * (1 - pooled) * (1 / toxic + 1 / (n - toxic)))
+    difference = F.col("toxic") / toxic - (F.col("seen") - F.col("toxic")) / (n - toxic)
+    frequent, telling = F.col("seen") >= max(2.0, MIN_PAIR_SHARE * n), F.abs(difference) / error >= MIN_DEVIATION
+    counts = (
+        described.select("label", F.explode("terms").alias("term"))
+        .groupBy("term").agg(F.count("*").alias("seen"), F.sum("label").alias("toxic"))
+        .where(F.col("seen") < n)
+        .select("term", frequent.alias("frequent"), telling.alias("telling"))
+        .where("frequent OR telling").orderBy(F.desc("frequent"), "term").toPandas()
+    )
+    number = {int(term): i for i, term in enumerate(counts["term"])}
 
     @F.pandas_udf("binary")
     def numbers(found: pd.Series) -> pd.Series:
         return pd.Series([np.array([number[t] for t in terms if t in number], np.int32).tobytes() for terms in found])
 
-    telling = described.select("label", numbers("terms").alias("numbers")).toPandas()
-    present = [np.frombuffer(found, np.int32) for found in telling["numbers"]]
-    return FactorizationMachine(chosen, *_fit(present, telling["label"].to_numpy(np.float32), len(chosen)))
+    examples = described.orderBy("label", "signature").select("label", numbers("terms").alias("numbers")).toPandas()
+    present, label = [np.frombuffer(found, np.int32) for found in examples["numbers"]], examples["label"].to_numpy(np.float32)
+    chosen = counts["telling"].to_numpy(bool)
+    chosen[terms_telling_in_pairs(present, label, int(counts["frequent"].sum()))] = True
+    if not chosen.any():
+        return _constant(rate)
+    new_number = (np.cumsum(chosen) - 1).astype(np.int32)
+    present = [new_number[found[chosen[found]]] for found in present]
+    return FactorizationMachine(counts["term"][chosen].tolist(), *_fit(present, label, int(chosen.sum())))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

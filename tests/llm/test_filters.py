@@ -129,9 +129,20 @@ def test_pairs_of_terms_count(spark, make_documents):
     assert all(r.predicted == (kinds[r.doc_id] in ("grumpf", "snarl")) for r in found)
 
 
+def test_words_that_tell_only_in_pairs(spark, make_documents):
+    """Exactly one of two words is toxic, and all four cases are equally common: neither word tells anything by itself."""
+    rng = random.Random(8)
+    kinds = [rng.choice(["", "grumpf", "snarl", "grumpf snarl"]) for _ in range(6_000)]
+    rows = [(i, " ".join([*(f"w{rng.randrange(400)}" for _ in range(20)), kind]), "s") for i, kind in enumerate(kinds)]
+    labels = spark.createDataFrame([(i, int(kind in ("grumpf", "snarl"))) for i, kind in enumerate(kinds)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(make_documents(rows), labels).where("held_out").collect()
+    assert len(found) > 1_900 and all(r.predicted == (kinds[r.doc_id] in ("grumpf", "snarl")) for r in found)
+
+
 def test_toxicity_without_labels(labelled):
     documents, labels = labelled
     assert max(r.score for r in toxicity.score_toxicity(documents, labels.limit(0)).collect()) < 1e-9
+    assert toxicity.score_toxicity(documents.limit(0), labels).count() == 0
 
 
 def test_shared_lines_stay_once(make_documents, odd_texts):
