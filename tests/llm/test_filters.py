@@ -169,6 +169,64 @@ def test_short_shared_lines_go_too(make_documents):
     assert all(found[i].text == f"page {i}\n\n\u3000\n" + "end " * i and found[i].n_removed == 3 for i in range(2, 6))
 
 
+PROGRAM = """import os
+import sys
+
+def total(rows):
+    result = 0
+    for row in rows:
+        if row.valid:
+            result = result + row.size
+        else:
+            return None
+    return result
+
+if __name__ == "__main__":
+    print(total(sys.argv))
+"""
+BRACES = "int main() {\n  if (x) {\n    return 1;\n  }\n  else {\n    return 0;\n  }\n}"
+
+
+def test_programs_stay_whole(make_documents):
+    rows = [(10 * i + k, f"{text}\n# {i}", f"site{i}") for i in range(7) for k, text in enumerate((PROGRAM, BRACES))]
+    found = lines.without_widespread_lines(make_documents(rows)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: text for i, text, _ in rows}
+    assert all(r.n_removed == 0 for r in found)
+
+
+def plain_line_dedup(rows):
+    """Text and number of removed lines of each (doc_id, text, site) row."""
+    worded = lambda text: [(i, line.strip(" \t\r")) for i, line in enumerate(text.split("\n")) if re.search(r"[^\W_]", line)]
+    sites, first = {}, {}
+    for doc_id, text, site in sorted(rows):
+        for _, line in worded(text):
+            sites.setdefault(line, set()).add(site)
+            first.setdefault(line, doc_id)
+    result = {}
+    for doc_id, text, _ in rows:
+        mine, gone = worded(text), set()
+        shared = [len(sites[line]) >= 5 for _, line in mine]
+        for k, (i, line) in enumerate(mine):
+            beside = k in (0, len(mine) - 1) or shared[k - 1] or shared[k + 1]
+            if shared[k] and first[line] != doc_id and (beside or len(line.split()) >= 5):
+                gone.add(i)
+        result[doc_id] = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone), len(gone)
+    return result
+
+
+def test_lines_go_like_in_plain_python(make_documents):
+    rng = random.Random(9)
+    pool = ["Menu", "Home", "---", "", "  All rights reserved.\t", "See our terms of use and privacy", "Log in here now", "***"]
+    rows = []
+    for i in range(200):
+        own = [" ".join(rng.choice("abcdefgh") for _ in range(rng.choice([2, 6]))) for _ in range(4)]
+        text = "\n".join(rng.choice(pool) if rng.random() < 0.4 else rng.choice(own) for _ in range(rng.randrange(1, 12)))
+        rows.append((i, text, f"site{rng.randrange(9)}"))
+    found = {r.doc_id: (r.text, r.n_removed) for r in lines.without_widespread_lines(make_documents(rows)).collect()}
+    expected = plain_line_dedup(rows)
+    assert found == expected and sum(n for _, n in expected.values()) > 100
+
+
 def test_mix_meets_targets(make_documents, odd_texts):
     rng = random.Random(5)
     rows = [(i, "w " * rng.randrange(1, 40), "c" if i % 3 else "b") for i in range(300)]
