@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pmforge.llm import decontamination, licenses, lines, mixing, search, simhash, toxicity, urls, vectors, warc
+from pmforge.llm.storage import stored
 from pmforge.session import scratch_folder
 
 # Sites the crawl leaves out, and the parts of them it keeps.
@@ -61,8 +62,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document go into the mix of sources."""
-    mixed = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+    sized = mixing.with_sizes(read_table(spark, tables_dir, "documents")).select("doc_id", "source", "size")
+    return mixing.mix_sources(stored(sized, "document-sizes")).drop("source")
 
 
 def line_deduplication(spark: SparkSession, tables_dir: str) -> DataFrame:

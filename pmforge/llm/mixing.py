@@ -19,6 +19,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pmforge.llm.storage import stored
+
 WEIGHTS = (1, 2, 3)
 MAX_EPOCHS = 3
 
@@ -52,17 +54,23 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_e
     )
 
 
+def with_sizes(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``size``, the number of words of the text between white space; 0 for a null text."""
+    words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++"))
+    return documents.withColumn("size", F.coalesce(words, F.lit(0)).cast("long"))
+
+
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, seed: int = 0
 ) -> DataFrame:
-    """``documents`` with ``size``, ``source_size``, ``target`` and ``taken``.
+    """``documents`` of :func:`with_sizes` with ``source_size``, ``target`` and ``taken``.
 
-    ``size`` counts the words of the text between white space, ``taken`` how
-    many of them the mix takes, repeats counted; over a source they add up to
-    its target, rounded. The same documents and seed give the same mix.
+    ``taken`` is how many of a document's words the mix takes, repeats counted;
+    over a source they add up to its target, rounded. The same documents and
+    seed give the same mix.
 
-    Null texts have no words and are never taken. Documents without source are
-    a source of their own. Exact repeats are documents of their own; which of
+    Documents without words are never taken. Documents without source are a
+    source of their own. Exact repeats are documents of their own; which of
     them is cut at the edge makes no difference. An input column with the name
     of a result column is replaced.
     """
@@ -70,16 +78,17 @@ def mix_sources(
     bits = max(4, math.ceil(math.log2(n + 1) / 2))
     key = F.xxhash64(F.lit(seed), "doc_id")
     sized = (
-        documents.drop("size", "source_size", "target", "taken")
-        .withColumn("size", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]++")), F.lit(0)).cast("long"))
+        documents.drop("source_size", "target", "taken")
         .withColumn("_key", key)
         .withColumn("_range", F.shiftrightunsigned("_key", 64 - bits))
         .withColumn("_source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
     )
-    ranges = sized.groupBy("_source", "_range").agg(F.sum("size").alias("_words"), F.first("source").alias("source"))
+    ranges = stored(
+        sized.groupBy("_source", "_range").agg(F.sum("size").alias("_words"), F.min("source").alias("source")), "key-ranges"
+    )
     earlier = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = ranges.withColumn("_before", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-    sizes = ranges.groupBy("_source").agg(F.first("source").alias("source"), F.sum("_words").alias("source_size"))
+    sizes = ranges.groupBy("_source").agg(F.min("source").alias("source"), F.sum("_words").alias("source_size"))
     budgets = source_targets(sizes, weights, max_epochs).drop("source")
     plan = ranges.select("_source", "_range", "_before").join(budgets, "_source")
 

@@ -2,8 +2,10 @@
 
 Rules say what to do with hosts and paths that are known. For all other URLs,
 gradient-boosted trees decide by how the URL is built: lengths, depth, share of
-digits, entropy, parameters, and how often URLs with the same suffix are
-blocked. The URLs that rules decide are the labelled examples they learn from.
+digits, entropy, parameters, and how rare its domain and its ending are among all
+URLs. The URLs that rules decide are the labelled examples they learn from. A few
+rules decide for whole domains, so the trees are not told how often a suffix is
+blocked: they would repeat the rules for every host with that suffix.
 """
 
 from __future__ import annotations
@@ -23,8 +25,6 @@ from pmforge.llm.storage import stored
 
 # Labelled URLs the trees learn from; suffix statistics use all.
 MAX_TRAINING_URLS = 20_000
-# A suffix counts as if it had been seen this often at the average rate.
-PRIOR = 5
 
 
 class Rule(NamedTuple):
@@ -98,15 +98,15 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ).withColumn("label", F.when(F.col("match").isNotNull(), (F.col("match.verdict") == "block").cast("double")))
     described = stored(described, "url-features")
 
-    seen, blocked = described.agg(F.count("label"), F.sum("label")).first()
+    n, seen, blocked = described.agg(F.count("*"), F.count("label"), F.sum("label")).first()
     average = (blocked or 0.0) / max(seen, 1)
     for suffix in ("domain", "top"):
-        rate = (F.sum("label") + PRIOR * average) / (F.count("label") + PRIOR)
-        rates = described.where("label is not null").groupBy(suffix).agg(rate.alias(f"{suffix}_rate"))
-        described = described.join(rates, suffix, "left").fillna({f"{suffix}_rate": average})
+        # In powers of two, so that a suffix can't be told by its exact count.
+        rarity = F.floor(F.log2(F.lit(n) / F.count("*"))).cast("double").alias(f"{suffix}_rarity")
+        described = described.join(described.groupBy(suffix).agg(rarity), suffix)
 
     if 0 < average < 1:
-        inputs = [*features, "domain_rate", "top_rate"]
+        inputs = [*features, "domain_rarity", "top_rarity"]
         examples = (
             described.where("label is not null").orderBy(F.xxhash64("page_id"), "page_id").limit(MAX_TRAINING_URLS)
         )

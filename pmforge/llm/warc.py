@@ -2,8 +2,8 @@
 
 An archive folder has two tables. ``payloads`` holds each distinct payload
 under its SHA-256 digest. ``records`` holds the exact WARC header of every
-record and the digest of its payload. Joining them gives back the records as
-they would stand in a WARC file.
+record and the digest of its payload. Joining them gives back every record with its
+full payload. In a WARC file, records that revisit another one carry none.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def _header(captured_at: str) -> Column:
         "WARC-Refers-To": F.when(revisit, urn(F.col("refers_to"))),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "Content-Type": F.lit("text/html; charset=utf-8"),
-        "Content-Length": F.col("n_bytes").cast("string"),
+        "Content-Length": F.when(revisit, "0").otherwise(F.col("n_bytes").cast("string")),
     }
     lines = [F.concat(F.lit(f"{name}: "), value) for name, value in fields.items()]
     return F.concat_ws(END, F.lit("WARC/1.1"), *lines)  # leaves out null fields
@@ -68,7 +68,7 @@ def write_archive(pages: DataFrame, path: str, captured_at: str = "1970-01-01T00
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Records of an archive, rebuilt: ``page_id`` and ``record`` (header, blank line, payload).
+    """Records of an archive, rebuilt: ``page_id``, ``header`` and ``payload``.
 
     A stored payload that no longer has its digest ends the job with an error.
     """
@@ -79,27 +79,29 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.parquet(f"{path}/records")
         .join(payloads.select("digest", intact.alias("payload")), "digest")
-        .select("page_id", F.concat("header", F.lit(END + END), "payload").alias("record"))
+        .select("page_id", "header", "payload")
     )
 
 
+def _field(name: str, value: str) -> Column:
+    """First group of ``value`` in a header field; only CRLF ends a field, other line ends may stand in URLs."""
+    return F.regexp_extract("header", rf"\r\n{name}: {value}(?:\r\n|\z)", 1)
+
+
 def write_warc_files(records: DataFrame, path: str) -> None:
     """Records from :func:`read_archive` as plain WARC files for other tools."""
-    records.select("record").write.option("lineSep", END + END).text(path)
+    payload = F.when(_field("WARC-Type", r"(\w+)") == "revisit", "").otherwise(F.col("payload"))
+    lines = records.select(F.concat("header", F.lit(END + END), payload))
+    lines.write.option("lineSep", END + END).text(path)
 
 
 def describe_records(records: DataFrame) -> DataFrame:
     """What each record says: its payload's size and digest, its type and what it revisits."""
-    header = F.substring_index("record", END + END, 1)
-    parsed = records.select(
-        "page_id", header.alias("header"), F.expr("substring(record, length(substring_index(record, '\r\n\r\n', 1)) + 5)").alias("payload")
-    )
-    field = lambda name, value: F.regexp_extract("header", rf"(?m)^{name}: {value}\r?$", 1)
-    refers_to = field("WARC-Refers-To", r"<urn:page:(-?\d+)>")
-    return parsed.select(
+    refers_to = _field("WARC-Refers-To", r"<urn:page:(-?\d+)>")
+    return records.select(
         "page_id",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         _digest("payload").alias("payload_digest"),
-        field("WARC-Type", r"(\w+)").alias("record_type"),
+        _field("WARC-Type", r"(\w+)").alias("record_type"),
         F.when(refers_to != "", refers_to).cast("long").alias("refers_to"),
     )

@@ -44,6 +44,22 @@ def test_trees_learn_how_blocked_urls_look(spark):
     assert all((r.verdict == "block") == (r.page_id % 2 == 1) for r in found.collect())
 
 
+def test_looks_count_more_than_the_ending_of_a_domain(spark):
+    """Rules block nearly all known .com hosts and allow nearly all .org ones; unknown hosts of both are of either kind."""
+    rng = random.Random(1)
+    hosts = [f"site{i}.{'com' if i % 2 else 'org'}" for i in range(12)]
+    rules = [urls.Rule("block" if host.endswith("com") != (i < 4) else "allow", host, "/") for i, host in enumerate(hosts)]
+    def url(spam, host):
+        tail = "".join(rng.choice("0123456789abcdef") for _ in range(40)) + "?a=1&b=2" if spam else f"{rng.choice(['about', 'news'])}/us"
+        return f"http://{host}/{tail}"
+    rows = [(i, url(rules[i % 12].verdict == "block", hosts[i % 12])) for i in range(600)]
+    unknown = [(1000 + i, url(i % 3 == 0, f"new{i % 20}.{'com' if i % 2 else 'org'}")) for i in range(300)]
+    rows += unknown + [(2000, "http://new.com/" + "a" * 100_000)]
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules).where("page_id between 1000 and 1999")
+    right = sum((r.verdict == "block") == (r.page_id % 3 == 1) for r in found.collect())
+    assert right >= 0.95 * len(unknown)  # allowing all would be right for two in three
+
+
 def test_phrases_and_notices(make_documents, odd_texts):
     phrases = [(ascii_words(text.encode()), label) for text, label in licenses.PHRASES.items()]
     rng = random.Random(3)
@@ -232,7 +248,7 @@ def test_mix_meets_targets(make_documents, odd_texts):
     rows = [(i, "w " * rng.randrange(1, 40), "c" if i % 3 else "b") for i in range(300)]
     rows += [(1000, "only two", "a"), (1001, "three words here", None)] + [(2000 + i, t, "b") for i, t in enumerate(odd_texts)]
     rows += [rows[7], rows[7]]
-    found = mixing.mix_sources(make_documents(rows)).collect()
+    found = mixing.mix_sources(mixing.with_sizes(make_documents(rows))).collect()
     total = sum(r["size"] for r in found)
     assert total == sum(len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for _, t, _ in rows)
     taken, target, own = Counter(), {}, Counter()
@@ -246,6 +262,6 @@ def test_mix_meets_targets(make_documents, odd_texts):
     limited = target["b"] == 3 * own["b"] or target["c"] == 3 * own["c"]
     assert limited or target["c"] / target["b"] == pytest.approx(3 / 2)
     assert all(taken[s] == round(target[s]) for s in target)
-    again = mixing.mix_sources(make_documents(rows[::-1])).collect()
+    again = mixing.mix_sources(mixing.with_sizes(make_documents(rows[::-1]))).collect()
     assert Counter((r.doc_id, r.taken) for r in again) == Counter((r.doc_id, r.taken) for r in found)
-    assert mixing.mix_sources(make_documents([])).count() == 0
+    assert mixing.mix_sources(mixing.with_sizes(make_documents([]))).count() == 0

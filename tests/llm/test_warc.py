@@ -36,6 +36,21 @@ def test_archive_round_trip(spark):
     assert bytes(file.content).endswith(b"Content-Length: 5\r\n\r\nshort\r\n\r\n")
 
 
+def test_only_crlf_ends_a_header_field(spark):
+    """URLs may hold any control or separator character, and what looks like a field after it."""
+    signs = [chr(c) for c in [*range(32), 0x7F, *range(0x80, 0xA1), 0x2028, 0x2029]] + ["\r\n"]
+    pages = [(i, f"http://a/{sign}WARC-Refers-To: <urn:page:98>{sign}WARC-Type: fake", LONG if i % 2 else f"{i}", "x") for i, sign in enumerate(signs)]
+    path = scratch_folder(spark, "test-archive")
+    warc.write_archive(spark.createDataFrame(pages, SCHEMA), path)
+    records = warc.read_archive(spark, path)
+    found = {r.page_id: (r.record_type, r.refers_to) for r in warc.describe_records(records).collect()}
+    assert found == {i: ("revisit", 1) if i % 2 and i > 1 else ("response", None) for i in range(len(signs))}
+
+    warc.write_warc_files(records.where("page_id = 3"), f"{path}/files")
+    (file,) = spark.read.format("binaryFile").load(f"{path}/files/*.txt").collect()
+    assert bytes(file.content).endswith(b"Content-Length: 0\r\n\r\n\r\n\r\n")
+
+
 def test_damage_is_found(spark):
     path = scratch_folder(spark, "test-archive")
     warc.write_archive(spark.createDataFrame([(1, "u", "text", "")], SCHEMA), path)
