@@ -36,7 +36,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the final mix; ``taken`` says how many words of each it takes, repeats counted."""
-    return mixing.mix_sources(docs).where("taken > 0")
+    return mixing.mix_sources(mixing.with_sizes(docs)).where("taken > 0")
 
 
 STAGES = [
