@@ -6,8 +6,12 @@ little training. A vector is filed in its nearest cell and looks for
 neighbours in the cells nearest to it, in order of distance (a multi-sequence
 traversal of the two sorted codebooks). How many it has to visit follows from
 the wanted recall: sample vectors are turned away by exactly the angle of the
-threshold, and the cells before the one they land in are counted. Pairs that
-meet in a cell are verified by their cosine in double precision.
+threshold, and the cells before the one they land in are counted. Of two vectors,
+only the one filed in the earlier cell looks for the other. Pairs that meet in a
+cell are verified by their cosine in double precision.
+
+Comparing vectors is cheap next to copying them into the cells they visit. So the
+cells are large, and only their number grows with the table.
 """
 
 from __future__ import annotations
@@ -26,11 +30,12 @@ from pmforge.llm.storage import stored
 
 THRESHOLD = 0.93
 TARGET_RECALL = 0.99
-# Vectors the codebooks are fitted on; every vector is indexed.
+# Vectors the codebooks are fitted on, and the fewest for each of their entries; every vector is indexed.
 SAMPLE = 8_192
-# Largest side of a block of vectors that are compared with each other.
+SAMPLE_PER_CODE = 16
+# Vectors of one label in a cell on average, and the largest side of a block of vectors compared with each other.
+CELL = 512
 BLOCK = 2_048
-MAX_CODES = 128
 
 
 def _distances(vectors: np.ndarray, codes: np.ndarray) -> np.ndarray:
@@ -65,16 +70,27 @@ class MultiIndex:
         (i + 1) * (j + 1) - 1 cells at smaller places, so only places with a
         product of at most ``n`` can be among the first ``n``.
         """
-        half, size = self.left.shape[1], len(self.right)
-        near = [_distances(v, codes) for v, codes in ((vectors[:, :half], self.left), (vectors[:, half:], self.right))]
+        size = len(self.right)
+        near = self._code_distances(vectors)
         order = [d.argsort(1, kind="stable") for d in near]
         near = [np.take_along_axis(d, o, 1) for d, o in zip(near, order)]
-        i, j = np.divmod(np.arange(len(self.left) * size), size)
-        reachable = (i + 1) * (j + 1) <= n
-        i, j = i[reachable], j[reachable]
+        places = [(i, j) for i in range(min(n, len(self.left))) for j in range(min(n // (i + 1), size))]
+        i, j = np.array(places).T
         first = (near[0][:, i] + near[1][:, j]).argsort(1, kind="stable")[:, :n]
         return np.take_along_axis(order[0], i[first], 1) * size + np.take_along_axis(order[1], j[first], 1)
 
+    def _code_distances(self, vectors: np.ndarray) -> list[np.ndarray]:
+        half = self.left.shape[1]
+        return [_distances(v, codes) for v, codes in ((vectors[:, :half], self.left), (vectors[:, half:], self.right))]
+
+    def _nearer_cells(self, vectors: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """Number of cells that are nearer to each vector than the given one."""
+        left, right = self._code_distances(vectors)
+        rows = np.arange(len(vectors))
+        limit = left[rows, cells // len(self.right)] + right[rows, cells % len(self.right)]
+        right.sort(1)
+        return np.array([near.searchsorted(rest).sum() for near, rest in zip(right, limit[:, None] - left - 1e-12)])
+
     @staticmethod
     def fit(sample: np.ndarray, size: int, threshold: float, recall: float, seed: int = 0) -> MultiIndex:
         """Codebooks of ``size`` entries, and the visits that find ``recall`` of neighbours at the threshold."""
@@ -86,8 +102,7 @@ class MultiIndex:
         aside -= (aside * tried).sum(1, keepdims=True) * tried
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
         turned = threshold * tried + math.sqrt(max(0.0, 1 - threshold**2)) * aside
-        home = index.nearest_cells(turned, 1)
-        rank = (index.nearest_cells(tried, size * size) == home).argmax(1)
+        rank = index._nearer_cells(tried, index.nearest_cells(turned, 1)[:, 0])
         return MultiIndex(index.left, index.right, int(np.quantile(rank, recall, method="higher")) + 1)
 
 
@@ -96,9 +111,13 @@ def _units(embeddings: pd.Series) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
-    """Vectors of another width than the codebooks', for choosing a cell only."""
-    return np.pad(vectors[:, :width], ((0, 0), (0, max(0, width - vectors.shape[1]))))
+def _fitted(embeddings: pd.Series, width: int) -> np.ndarray:
+    """Vectors of length one for choosing a cell, cut or filled up to the width of the codebooks."""
+    fitted = np.zeros((len(embeddings), width))
+    for row, vector in zip(fitted, embeddings):
+        vector = np.asarray(vector, np.float64)
+        row[: len(vector)] = (vector / math.sqrt(vector @ vector))[:width]
+    return fitted
 
 
 def _linked(left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,24 +137,16 @@ def _verify(seekers: pd.DataFrame, filed: pd.DataFrame, threshold: float) -> pd.
 
     Gives each vector the number of copies it is linked to, and links that join
     the same vectors together as all pairs would, but no more than one for each
-    vector. A pair that meets in two cells counts in one of them for each side:
-    a filed vector counts a seeker only if it doesn't visit that one's cell.
+    vector. Vectors filed in the cell seek each other; those that only visit it are
+    not sought in turn, so the filed ones count them, too.
     """
     out = {"id": [], "n": [], "other": []}
     if len(seekers) and len(filed):
         a, b = _units(seekers["embedding"]), _units(filed["embedding"])
         ids_a, ids_b = seekers["id"].to_numpy(), filed["id"].to_numpy()
         near = (a @ b.T >= threshold) & (ids_a[:, None] != ids_b)
-        row, column = np.nonzero(near)
-        visits = np.stack(filed["cells"])
-        apart = np.ones(len(row), bool)
-        for at in range(0, len(row), 1 << 16):
-            part = slice(at, at + (1 << 16))
-            home = seekers["home"].to_numpy()[row[part]]
-            apart[part] = (visits[column[part]] != home[:, None]).all(1)
-        copies_a, copies_b = seekers["copies"].to_numpy(), filed["copies"].to_numpy()
-        n_a = near @ copies_b.astype(np.float64)
-        n_b = np.bincount(column, np.where(apart, copies_a[row], 0), len(ids_b))
+        n_a = near @ filed["copies"].to_numpy(np.float64)
+        n_b = np.where(seekers["visiting"], seekers["copies"], 0).astype(np.float64) @ near
         group_a, group_b = _linked(near)
         hubs = np.append(ids_b, -1)
         for ids, n, group in ((ids_a, n_a, group_a), (ids_b, n_b, group_b)):
@@ -172,25 +183,30 @@ def near_duplicate_vectors(
         rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
-    n = vectors.count()
+    n, labels = vectors.agg(F.count("*"), F.count_distinct("label")).first()
     alone = F.col("vec_id").alias("component_id")
     if n == 0:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), alone, F.lit(True).alias("kept"))
 
-    sample = vectors.select("embedding").orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()["embedding"]
+    size = max(2, math.isqrt(n // (CELL * labels)))
+    wanted = max(SAMPLE, SAMPLE_PER_CODE * size)
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
+    sample = (
+        vectors.where(draw < int((1 << 30) * min(1.0, 1.2 * wanted / n))).orderBy(draw, "id").limit(wanted)
+        .select("embedding").toPandas()["embedding"]
+    )
     width = max(map(len, sample))
-    sample = np.concatenate([_fitted(_units([v]), width) for v in sample])
-    size = min(MAX_CODES, max(4, math.isqrt(n // 256)))
-    index = MultiIndex.fit(sample, size, threshold, recall)
+    index = MultiIndex.fit(_fitted(sample, width), size, threshold, recall)
 
     @F.pandas_udf("array<int>")
     def cells(batch: pd.Series) -> pd.Series:
-        found = [index.nearest_cells(_fitted(_units([v]), width), index.visits)[0] for v in batch]
-        return pd.Series([c.astype(np.int32) for c in found])
+        return pd.Series(list(index.nearest_cells(_fitted(batch, width), index.visits).astype(np.int32)), batch.index)
 
+    home = F.get("cells", F.lit(0))
     indexed = stored(
-        vectors.withColumn("cells", cells("embedding")).withColumn("width", F.size("embedding"))
-        .withColumn("home", F.get("cells", F.lit(0))),
+        vectors.withColumn("cells", cells("embedding"))
+        .select("*", F.size("embedding").alias("width"), home.alias("home"))
+        .withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home"))),
         "indexed-vectors",
     )
     # Cells that many vectors share are compared block by block, in as many tasks.
@@ -201,14 +217,15 @@ def near_duplicate_vectors(
     ).where("filed > 0")
     part = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
-    columns = ["id", "copies", "embedding", "home"]
+    columns = ["id", "copies", "embedding"]
     filed = (
         indexed.withColumn("cell", F.col("home")).join(load, group)
-        .select(*group, *columns, "cells", part(_blocks("filed")).alias("row"), every(_blocks("seekers")).alias("column"))
+        .select(*group, *columns, part(_blocks("filed")).alias("row"), every(_blocks("seekers")).alias("column"))
     )
+    visiting = (F.col("home") != F.col("cell")).alias("visiting")
     seekers = (
-        indexed.select("label", "width", *columns, F.explode("cells").alias("cell")).join(load, group)
-        .select(*group, *columns, every(_blocks("filed")).alias("row"), part(_blocks("seekers")).alias("column"))
+        indexed.select("label", "width", *columns, "home", F.explode("cells").alias("cell")).join(load, group)
+        .select(*group, *columns, visiting, every(_blocks("filed")).alias("row"), part(_blocks("seekers")).alias("column"))
     )
     by = [*group, "row", "column"]
     seekers = seekers.toDF(*seekers.columns)  # columns of its own, as both sides come from one table
