@@ -178,9 +178,13 @@ def near_duplicate_vectors(
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(finite & some & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
-    rows = embeddings.select("vec_id", "label", "embedding", usable.alias("usable"))
+    # Two hashes, so that no two vectors of a corpus share a key by chance.
+    key = F.struct(F.xxhash64("embedding").alias("a"), F.xxhash64(F.lit(1), "embedding").alias("b"))
+    rows = embeddings.select("vec_id", "label", "embedding", key.alias("key"), usable.alias("usable"))
     vectors = stored(
-        rows.where("usable").groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
+        rows.where("usable").groupBy("label", "key").agg(
+            F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.min("embedding").alias("embedding")
+        ),
         "distinct-vectors",
     )
     n, labels = vectors.agg(F.count("*"), F.count_distinct("label")).first()
@@ -238,11 +242,11 @@ def near_duplicate_vectors(
     components = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     resolved = vectors.join(linked, "id", "left").join(components.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("label").alias("_label"),
-        F.col("embedding").alias("_embedding"),
+        F.col("key").alias("_key"),
         (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"),
     )
-    same = F.col("usable") & (F.col("label") == F.col("_label")) & (F.col("embedding") == F.col("_embedding"))
+    same = F.col("usable") & (F.col("label") == F.col("_label")) & (F.col("key") == F.col("_key"))
     component = F.coalesce("component_id", "vec_id")
     return rows.join(resolved, same, "left").select(
         "vec_id",

@@ -40,7 +40,8 @@ def test_most_true_neighbours_are_found(spark, clustered, monkeypatch):
         assert [rank for rank, *_ in mine] == list(range(1, 11))
         assert [m[1:] for m in mine] == sorted(m[1:] for m in mine)
         expected = all_pairs(rows, query_id, 10)
-        assert all(score == pytest.approx(all_pairs([r for r in rows if r[0] in (query_id, i)], query_id, 1)[0][0]) for _, score, i in mine[:1])
+        near = [r for r in rows if r[0] in (query_id, mine[0][2])]
+        assert mine[0][1] == pytest.approx(all_pairs(near, query_id, 1)[0][0])
         hits += len({i for _, i in expected} & {i for *_, i in mine})
     assert hits >= 0.9 * 10 * len(queries)
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == list(range(5_000, 5_010))
