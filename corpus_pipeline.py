@@ -1,7 +1,12 @@
 """From raw documents to a training corpus, in five stages.
 
 Each stage takes the documents that the one before it left. Its result is
-written as Parquet and read back, so a failure costs one stage at most.
+written as Parquet and read back, so a failure costs one stage at most. Once the
+next stage is written, its folder below ``spark.checkpoint.dir`` may be deleted.
+
+Null and empty texts pass as harmless, share no lines, are near-duplicates of
+each other, hold no benchmark passage and are not taken into the mix. Repeated
+rows are near-duplicates too. An empty table gives an empty result.
 """
 
 from __future__ import annotations
