@@ -33,6 +33,7 @@ from pmforge.operators import (
 )
 from pmforge.plans import (
     adherence,
+    backlog,
     capacity,
     comparison,
     forecast,
@@ -485,6 +486,21 @@ def capacity_limited_schedule(
     return capacity.finish_weeks(items, roster)
 
 
+def crew_assignments(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """Which rostered worker spends how many hours on which forecast occurrence, week by week."""
+    p = params.ForecastParams(as_of=as_of)
+    t = _tables(spark, tables_dir, "pm", "locations", "jobplan", "joblabor", "pmsequence")
+    workers = capacity.worker_weeks(read_table(spark, tables_dir, "crewroster"), p.as_of, p.horizon_end)
+    items = write_table(capacity.work_items(t, p), scratch_folder(spark, "work-items"))
+    return capacity.crew_assignments(items, workers)
+
+
+def open_work_backlog(spark: SparkSession, tables_dir: str, as_of: dt.date = params.DEFAULT_AS_OF) -> DataFrame:
+    """Hours still needed for all open work orders per craft, and the weeks its crews need for them."""
+    t = _tables(spark, tables_dir, "workorder", "labtrans", "pm", "jobplan", "joblabor")
+    return backlog.open_work_backlog(t, read_table(spark, tables_dir, "crewroster"), as_of)
+
+
 def forecast_backtest(
     spark: SparkSession,
     tables_dir: str,

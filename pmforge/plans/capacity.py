@@ -16,8 +16,8 @@ from pmforge.sources.tables import code
 HOURS = "decimal(38,4)"
 
 
-def rostered_hours(crewroster: DataFrame, first_day: dt.date, end: dt.date) -> DataFrame:
-    """Workers and hours available per craft and week, from the week of ``first_day`` until ``end``.
+def worker_weeks(crewroster: DataFrame, first_day: dt.date, end: dt.date) -> DataFrame:
+    """Hours that each worker's assignments give per craft and week, from the week of ``first_day`` until ``end``.
 
     An assignment counts in every week whose Monday it covers; without an end
     date it never ends. Rows entered twice count once.
@@ -28,14 +28,16 @@ def rostered_hours(crewroster: DataFrame, first_day: dt.date, end: dt.date) -> D
     first = F.greatest(on_or_after, F.lit(monday))
     last = F.least(F.coalesce(F.to_date("enddate"), F.lit(end)), F.date_add(F.lit(end), -1))
     weeks = F.when(first <= last, F.sequence(first, last, F.expr("interval 7 days")))
-    return (
-        crewroster.distinct()
-        .select(
-            F.explode(weeks).alias("week_start"), code("craft").alias("craft"),
-            code("laborcode").alias("worker"), F.coalesce("weeklyhours", F.lit(0)).alias("hours"),
-        )
-        .groupBy("week_start", "craft")
-        .agg(F.countDistinct("worker").alias("workers"), F.sum("hours").alias("available"))
+    return crewroster.distinct().select(
+        F.explode(weeks).alias("week_start"), code("craft").alias("craft"),
+        code("laborcode").alias("worker"), F.coalesce("weeklyhours", F.lit(0)).alias("hours"),
+    )
+
+
+def rostered_hours(crewroster: DataFrame, first_day: dt.date, end: dt.date) -> DataFrame:
+    """Workers and hours available per craft and week, from the week of ``first_day`` until ``end``."""
+    return worker_weeks(crewroster, first_day, end).groupBy("week_start", "craft").agg(
+        F.countDistinct("worker").alias("workers"), F.sum("hours").alias("available")
     )
 
 
@@ -79,14 +81,13 @@ def work_items(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFram
     )
 
 
-def finish_weeks(items: DataFrame, rostered: DataFrame) -> DataFrame:
-    """In which week each item is finished, if every craft works off its items in order of date.
+def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
+    """Items with their ``place`` in the queue of their craft, in hours, and the ``weeks`` in which it may come up.
 
     ``items`` is from :func:`work_items`, ``rostered`` from :func:`rostered_hours`. Crews don't
     start an item before the week it is due in, so hours without work lapse. What a craft has done
     by the end of a week is therefore all its hours so far, less the most that lapsed by then: the
-    greatest lead of hours over work due at any earlier week's end. An item is finished in the first
-    week in which that reaches the item's place in the queue, counted in hours.
+    greatest lead of hours over work due at any earlier week's end: ``done``, and ``done_before`` that week.
 
     Places are summed by day and then within the day, so no task holds all items of a craft.
     """
@@ -124,13 +125,60 @@ def finish_weeks(items: DataFrame, rostered: DataFrame) -> DataFrame:
     days = days.join(weeks, F.col("_craft").eqNullSafe(F.col("craft")), "left").select(
         "_craft", "_date", "_before", possible.alias("_weeks")
     )
-    reached = F.filter("_weeks", lambda week: week.done >= F.col("_before") + F.col("_in_day"))
     return (
         queue.withColumn("_in_day", F.sum("hours").over(in_day))
         .join(days, F.col("craft").eqNullSafe(F.col("_craft")) & (F.col("_day") == F.col("_date")))
-        .withColumn("finish_week", F.get(reached, F.lit(0)).getField("week"))
+        .select(*items.columns, "due_week", (F.col("_before") + F.col("_in_day")).alias("place"), F.col("_weeks").alias("weeks"))
+    )
+
+
+def finish_weeks(items: DataFrame, rostered: DataFrame) -> DataFrame:
+    """In which week each item is finished, if every craft works off its items in order of date.
+
+    That is the first week in which the hours that the craft has done reach the item's place in its queue.
+    """
+    reached = F.filter("weeks", lambda week: week.done >= F.col("place"))
+    return _in_queue(items, rostered).withColumn("finish_week", F.get(reached, F.lit(0)).getField("week")).select(
+        "pmnum", "occurrence_date", "craft", F.col("hours").cast(HOURS).alias("hours"), "due_week", "finish_week",
+        (F.date_diff("finish_week", "due_week") / 7).cast("int").alias("weeks_late"),
+    )
+
+
+def crew_assignments(items: DataFrame, workers: DataFrame) -> DataFrame:
+    """Hours that each worker spends on each item in each week, with ``workers`` from :func:`worker_weeks`.
+
+    Items come in the order of :func:`finish_weeks`, workers by their code; each takes up where the one before
+    left off. So both cut the hours of a craft's week into pieces. Going along the hours once pairs the
+    pieces that lie over each other.
+    """
+    week = ["week_start", "craft"]
+    rostered = workers.groupBy(*week).agg(F.sum("hours").alias("available"))
+    spent = (
+        _in_queue(items, rostered).select("*", F.explode("weeks").alias("w"))
         .select(
-            "pmnum", "occurrence_date", "craft", F.col("hours").cast(HOURS).alias("hours"), "due_week", "finish_week",
-            (F.date_diff("finish_week", "due_week") / 7).cast("int").alias("weeks_late"),
+            F.col("w.week").alias("week_start"), "craft",
+            (F.greatest(F.col("place") - F.col("hours"), F.col("w.done_before")) - F.col("w.done_before")).alias("start"),
+            (F.least("place", "w.done") - F.col("w.done_before")).alias("end"), F.struct("pmnum", "occurrence_date").alias("item"),
         )
+        .where(F.col("end") > F.col("start"))
+    )
+    by_code = Window.partitionBy(*week).orderBy("worker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offered = (
+        workers.groupBy(*week, "worker").agg(F.greatest(F.sum("hours"), F.lit(0)).alias("hours")).where(F.col("hours") > 0)
+        .withColumn("end", F.sum("hours").over(by_code))
+        .select(*week, (F.col("end") - F.col("hours")).alias("start"), "end", "worker")
+    )
+    along = Window.partitionBy(*week).orderBy("start")
+    piece = lambda name: F.last(F.when(F.col(name).isNotNull(), F.struct(name, "end")), ignorenulls=True).over(
+        along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        spent.unionByName(offered, allowMissingColumns=True)
+        .select(*week, "start", F.lead("start").over(along).alias("next"), piece("item").alias("i"), piece("worker").alias("w"))
+        .where(F.col("i").isNotNull() & F.col("w").isNotNull())
+        .select(
+            *week, "i.item.pmnum", "i.item.occurrence_date", F.col("w.worker").alias("laborcode"),
+            (F.least("next", "i.end", "w.end") - F.col("start")).cast(HOURS).alias("hours"),
+        )
+        .where(F.col("hours") > 0)
     )
