@@ -64,6 +64,22 @@ def test_workload_per_location_and_year(run, quarterly):
     ]
 
 
+def test_totals_at_every_level(run, quarterly):
+    quarterly["pm"][0] |= {"rcglsegment": "RC", "facility": "F1"}
+    quarterly["pm"][1] |= {"rcglsegment": "RC"}
+    # 14 quarterly occurrences of 7.5 hours, and three yearly ones of 3 hours without a facility.
+    first, second = (14, D("105.00"), D("105.00")), (3, D("9.00"), D("9.00"))
+    every = (17, D("114.00"), D("114.00"))
+    assert run(jobs.forecast_totals, **quarterly) == sorted(
+        [
+            ("location", "RC", "F1", "SITE", *first), ("location", "RC", None, "SITE", *second),
+            ("facility", "RC", "F1", None, *first), ("facility", "RC", None, None, *second),
+            ("cost centre", "RC", None, None, *every), ("total", None, None, None, *every),
+        ],
+        key=str,
+    )
+
+
 def test_headcount_per_day_and_craft(run, quarterly):
     got = {(day, craft): (n, people) for day, craft, n, people in run(jobs.daily_crew_requirements, **quarterly)}
     assert len(got) == 2 * 14
