@@ -19,7 +19,7 @@ def visit_bundles(work: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Visits that do the ``work`` of :func:`daily_work` in fewer trips.
 
     A visit starts on the earliest day that no visit of the location has taken in yet, and takes in all
-    work there until ``window_days`` days from its start. Only the distinct days of a location, a bounded
+    work there until ``window_days`` days, at most 63, from its start. Only the distinct days of a location, a bounded
     calendar, are gone through one after the other; its work is aggregated in parallel.
     """
     def add(starts, day):
@@ -30,22 +30,22 @@ def visit_bundles(work: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
         "pm_location", F.aggregate("_days", F.array().cast("array<date>"), add).alias("_starts")
     )
     start = F.array_max(F.filter("_starts", lambda s: s <= F.col("day")))
+    # One bit for each day of a visit: days are counted without collecting them.
+    day_bit = F.expr("shiftleft(1L, date_diff(day, first_day))")
     return (
         work.join(starts, "pm_location")
         .withColumn("first_day", start)
         .groupBy("pm_location", "first_day", "pm_number")
         .agg(
-            F.collect_set("day").alias("days"), F.sum("occurrences").alias("occurrences"), F.sum("hours").alias("hours")
+            F.bit_or(day_bit).alias("days"), F.max("day").alias("last_day"),
+            F.sum("occurrences").alias("occurrences"), F.sum("hours").alias("hours"),
         )
         .groupBy("pm_location", "first_day")
         .agg(
-            F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
+            F.max("last_day").alias("last_day"),
             F.count(F.lit(1)).alias("schedules"),
             F.sum("occurrences").alias("occurrences"),
             F.sum("hours").cast("decimal(38,2)").alias("hours"),
-        )
-        .select(
-            "pm_location", "first_day", F.array_max("days").alias("last_day"), "schedules", "occurrences", "hours",
-            (F.size("days") - 1).alias("trips_saved"),
+            (F.bit_count(F.bit_or("days")) - 1).alias("trips_saved"),
         )
     )
