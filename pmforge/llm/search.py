@@ -7,10 +7,16 @@ lie. It files every vector in its most probable part and sends each query to
 the several parts that are most probable for it, as many as the wanted recall
 took on held-out vectors of the sample. Distances to all vectors filed there
 are then computed in double precision.
+
+A part that holds many vectors is divided again in the same way, by a graph and a
+classifier of its own. So what a query is compared with does not grow with the
+table where vectors cluster.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -18,20 +24,25 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pmforge.llm.storage import stored
 
 NEIGHBOURS = 10
 TARGET_RECALL = 0.95
-# Vectors that the graph and the classifier are fitted on; every vector is indexed.
+# Vectors that a graph and its classifier are fitted on; every vector is indexed.
 SAMPLE = 8_192
 # Vectors of the sample in a part, and the most rows of either side that one task compares.
 PART = 256
 BLOCK = 4_096
+PARTS = SAMPLE // PART
+# A part with more vectors is divided again.
+ROOM = 100_000
 HIDDEN = 128
 STEPS = 100
 LEARNING_RATE = 0.01
 HELD_OUT = 4  # one in so many vectors of the sample measures the recall
+GROUP = ["width", "part"]
 
 
 def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -97,6 +108,15 @@ class Router:
         """All parts for each vector, most probable first."""
         return (-self.hidden(vectors)[1] @ self.layers[1]).argsort(1, kind="stable")
 
+    def searched(self, vectors: np.ndarray, sizes: np.ndarray, k: int) -> list[np.ndarray]:
+        """The parts to search for each vector, most probable first.
+
+        As many as the recall needs, and more if they hold no more than ``k`` vectors, by the ``sizes`` of all parts.
+        """
+        order = self.parts(vectors).astype(np.int32)
+        enough = np.maximum((sizes[order].cumsum(1) <= k).sum(1) + 1, self.probes)
+        return [parts[:n] for parts, n in zip(order, enough)]
+
     def learn(self, vectors: np.ndarray, shares: np.ndarray, rng: np.random.Generator) -> None:
         """Fit the layers to the share of each vector's neighbours in each part (Adam, cross-entropy)."""
         width = vectors.shape[1] + 1
@@ -171,15 +191,80 @@ def _part_finder(router: Router | None, width: int, sizes: np.ndarray, k: int) -
         found = pd.Series([np.zeros(1, np.int32)] * len(embeddings), embeddings.index)
         known = embeddings[embeddings.map(len) == width]
         if router is not None and len(known):
-            order = router.parts(_matrix(known)).astype(np.int32)
-            # As many as the recall needs, and more if they hold fewer vectors than are wanted.
-            enough = np.maximum((sizes[order].cumsum(1) <= k).sum(1) + 1, router.probes)
-            found[known.index] = pd.Series([parts[:n] for parts, n in zip(order, enough)], known.index)
+            found[known.index] = pd.Series(router.searched(_matrix(known), sizes, k), known.index)
         return found
 
     return F.pandas_udf(search, "array<int>")("embedding")
 
 
+def _draw() -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
+
+
+def _learnt(sample: pd.DataFrame, k: int, recall: float) -> pd.DataFrame:
+    """The router of one part, fitted on a sample of its vectors."""
+    router = Router.fit(_matrix(sample.sort_values("vec_id")["embedding"][:SAMPLE]), k, recall)
+    return sample[["width", "part"]][:1].assign(router=pickle.dumps(vars(router)))
+
+
+def _with_children(rows: pd.DataFrame, routers: pd.DataFrame, k: int) -> pd.DataFrame:
+    if not len(rows):
+        return rows.assign(children=None)
+    router = Router(**pickle.loads(routers["router"][0]))
+    return rows.assign(children=router.searched(_matrix(rows["embedding"]), np.asarray(routers["sizes"][0]), k))
+
+
+def _routed(rows: DataFrame, routers: DataFrame, k: int) -> DataFrame:
+    """``rows`` of the parts that ``routers`` divide, with the ``children`` to search for each; block by block."""
+    blocks = rows.groupBy(*GROUP).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    plan = routers.join(blocks, GROUP)
+    block = [*GROUP, "block"]
+    schema = T.StructType([*rows.schema.fields, T.StructField("children", T.ArrayType(T.IntegerType()))])
+    return (
+        rows.join(plan.select(*GROUP, "blocks"), GROUP).select(*rows.columns, _block("blocks").alias("block"))
+        .groupBy(*block)
+        .cogroup(plan.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).groupBy(*block))
+        .applyInPandas(lambda r, own: _with_children(r.drop(columns="block"), own, k), schema)
+    )
+
+
+def divide_parts(indexed: DataFrame, routes: DataFrame, k: int, recall: float) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries with every part of more than :data:`ROOM` vectors divided into up to :data:`PARTS`.
+
+    Both have ``vec_id``, ``embedding``, ``width`` and ``part``. The parts made of part ``p`` are numbered from
+    ``(p + 1) * PARTS``, so no number is used twice.
+    """
+    crowded = indexed.groupBy(*GROUP).agg(F.count("*").alias("n")).where(F.col("n") > ROOM)
+    routers = stored(
+        indexed.join(crowded, GROUP).where(_draw() < (1 << 30) * 1.2 * SAMPLE / F.col("n"))
+        .select(*GROUP, "vec_id", "embedding").groupBy(*GROUP)
+        .applyInPandas(lambda sample: _learnt(sample, k, recall), "width int, part long, router binary"),
+        "part-routers",
+    )
+    numbered = lambda child: ((F.col("part") + 1) * PARTS + child).alias("part")
+    others = [c for c in indexed.columns if c != "part"]
+    rest = lambda rows: rows.join(routers.select(*GROUP), GROUP, "left_anti").select(*others, "part")
+
+    # Filing takes the most probable part, whatever the parts hold.
+    first = _routed(indexed, routers.withColumn("sizes", F.array_repeat(F.lit(k + 1).cast("long"), PARTS)), k)
+    filed = stored(rest(indexed).union(first.select(*others, numbered(F.get("children", F.lit(0))))), "search-index")
+    parent, child = F.floor(F.col("part") / PARTS) - 1, (F.col("part") % PARTS).cast("int")
+    held = (
+        filed.groupBy("width", parent.alias("part"), child.alias("child")).agg(F.count("*").alias("n"))
+        .groupBy(*GROUP).agg(F.map_from_entries(F.collect_list(F.struct("child", "n"))).alias("held"))
+    )
+    size = lambda i: F.coalesce(F.try_element_at("held", i), F.lit(0))
+    sized = routers.join(held, GROUP).select(
+        *GROUP, "router", F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), size).alias("sizes")
+    )
+    sought = _routed(routes, sized, k).select(*others, F.explode("children").alias("child"), "part")
+    return filed, stored(rest(routes).union(sought.select(*others, numbered(F.col("child")))), "search-routes")
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall: float = TARGET_RECALL
 ) -> DataFrame:
@@ -195,46 +280,43 @@ def nearest_neighbours(
     """
     rows = _usable(vectors)
     n = rows.count()
-    draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
     sample = (
-        rows.where(draw < int((1 << 30) * min(1.0, 1.2 * SAMPLE / max(n, 1)))).orderBy(draw, "vec_id").limit(SAMPLE)
+        rows.where(_draw() < int((1 << 30) * min(1.0, 1.2 * SAMPLE / max(n, 1)))).orderBy(_draw(), "vec_id").limit(SAMPLE)
         .select("embedding").toPandas()["embedding"]
     )
     widths = sample.map(len)
     width = int(widths.mode()[0]) if n else 0
     sample = sample[widths == width]
+    # Parts are divided until they have room for their share; each division may miss some neighbours.
+    divisions = max(0, math.ceil(math.log(max(n, 1) / ROOM, PARTS)))
+    recall **= 1 / (1 + divisions)
     router = Router.fit(_matrix(sample), k, recall) if len(sample) >= 2 * PART else None
 
-    filing = F.get(_part_finder(router, width, np.full(SAMPLE // PART, k + 1), k), F.lit(0))
-    indexed = stored(
-        rows.select("vec_id", "embedding", F.size("embedding").alias("width"), filing.alias("part")), "search-index"
-    )
-    filed = indexed.groupBy("width", "part").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n"))
-    sizes = np.zeros(SAMPLE // PART, np.int64)
-    for row in filed.where(F.col("width") == width).collect():
-        sizes[row.part] = row.n
+    def in_parts(vectors: DataFrame, part: Column) -> DataFrame:
+        return vectors.select("vec_id", "embedding", F.size("embedding").alias("width"), part.alias("part")).withColumn(
+            "part", F.col("part").cast("long")
+        )
 
+    filing = F.get(_part_finder(router, width, np.full(PARTS, k + 1), k), F.lit(0))
+    indexed = stored(in_parts(rows, filing), "search-index")
+    sizes = np.zeros(PARTS, np.int64)
+    for row in indexed.where(F.col("width") == width).groupBy("part").count().collect():
+        sizes[row["part"]] = row["count"]
     asked = _usable(queries).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    routes = stored(
-        asked.select(
-            "vec_id", "embedding", F.size("embedding").alias("width"),
-            F.explode(_part_finder(router, width, sizes, k)).alias("part"),
-        ),
-        "search-routes",
-    )
+    routes = stored(in_parts(asked, F.explode(_part_finder(router, width, sizes, k))), "search-routes")
+    for _ in range(divisions):
+        indexed, routes = divide_parts(indexed, routes, k, recall)
+
     # Full parts and parts that many queries search are compared block by block, in as many tasks.
-    group = ["width", "part"]
-    load = filed.drop("n").join(
-        routes.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("query_blocks")), group
-    )
-    own = lambda blocks: F.pmod(F.xxhash64("vec_id"), F.col(blocks)).cast("int")
+    blocks = lambda side, name: side.groupBy(*GROUP).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    load = blocks(indexed, "blocks").join(blocks(routes, "query_blocks"), GROUP)
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    cell = [*group, "row", "column"]
-    seeking = routes.join(load, group).select(
-        *group, "vec_id", "embedding", every("blocks").alias("row"), own("query_blocks").alias("column")
+    cell = [*GROUP, "row", "column"]
+    seeking = routes.join(load, GROUP).select(
+        *GROUP, "vec_id", "embedding", every("blocks").alias("row"), _block("query_blocks").alias("column")
     )
-    held = indexed.join(load, group).select(
-        *group, "vec_id", "embedding", own("blocks").alias("row"), every("query_blocks").alias("column")
+    held = indexed.join(load, GROUP).select(
+        *GROUP, "vec_id", "embedding", _block("blocks").alias("row"), every("query_blocks").alias("column")
     )
     found = (
         seeking.groupBy(*cell).cogroup(held.groupBy(*cell))

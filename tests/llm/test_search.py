@@ -47,6 +47,37 @@ def test_most_true_neighbours_are_found(spark, clustered, monkeypatch):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == list(range(5_000, 5_010))
 
 
+def test_full_parts_are_divided_again(spark, clustered, monkeypatch):
+    monkeypatch.setattr(search, "BLOCK", 200)
+    monkeypatch.setattr(search, "PART", 64)
+    monkeypatch.setattr(search, "PARTS", 4)
+    monkeypatch.setattr(search, "SAMPLE", 256)
+    monkeypatch.setattr(search, "ROOM", 300)
+    divided = []
+    divide = search.divide_parts
+
+    def watched(*args):
+        divided.append(divide(*args))
+        return divided[-1]
+
+    monkeypatch.setattr(search, "divide_parts", watched)
+    queries = [r for r in clustered if r[0] % 25 == 0]
+    found = search.nearest_neighbours(frame(spark, clustered), frame(spark, queries)).collect()
+    hits = 0
+    for query_id, _ in queries:
+        mine = sorted((r.rank, r.vec_id) for r in found if r.query_id == query_id)
+        assert [rank for rank, _ in mine] == list(range(1, 11))
+        hits += len({i for _, i in all_pairs(clustered, query_id, 10)} & {i for _, i in mine})
+    assert hits >= 0.9 * 10 * len(queries)
+    assert len(divided) == 2
+    filed, routes = divided[-1]
+    assert sorted(r.vec_id for r in filed.collect()) == [i for i, _ in clustered]
+    sizes = {r["part"]: r["count"] for r in filed.groupBy("part").count().collect()}
+    assert len(sizes) > 8 and max(sizes.values()) < len(clustered) / 4
+    compared = sum(sizes.get(r.part, 0) for r in routes.collect())
+    assert compared < 0.7 * len(clustered) * len(queries)
+
+
 def test_routes_leave_parts_out_where_vectors_cluster(clustered):
     vectors = np.array([v for _, v in clustered])
     router = search.Router.fit(vectors, 10, 0.95)
