@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from pmforge.llm.storage import row_key, stored
 
 WINDOW_WORDS = 10
-# A hash set of this many seeds takes about 100 MB on every executor. A larger
-# benchmark is joined by shuffling instead.
+# A hash set of this many seeds takes about 100 MB on every executor, and so do windows of this many
+# bytes with the items they stand in. What is larger is joined by shuffling instead.
 BROADCAST_SEEDS = 2_000_000
+BROADCAST_BYTES = 100_000_000
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -103,7 +104,11 @@ def window_occurrences(documents: DataFrame, benchmark: DataFrame, window_words:
         F.explode(_runs(F.split("window", " "), block_words)).alias("run")
     ).select(F.xxhash64("run").alias("seed")).distinct()
     if seeds.count() <= BROADCAST_SEEDS:
-        seeds, windows = F.broadcast(seeds), F.broadcast(windows)
+        seeds = F.broadcast(seeds)
+    # Each string takes up to 16 bytes besides its text.
+    size = F.octet_length("window") + F.octet_length(F.array_join("items", "")) + 16 * (F.size("items") + 1)
+    if windows.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0] <= BROADCAST_BYTES:
+        windows = F.broadcast(windows)
 
     texts = documents.select(row_key("doc_id", "text").alias("document"), spaced_words(F.col("text")).alias("spaced"))
     cut = texts.select("document", *[_blocks("spaced", size).alias(f"blocks_{size}") for size in sizes])

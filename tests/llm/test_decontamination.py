@@ -56,8 +56,9 @@ def test_report_equals_search_of_every_position(spark, make_documents, odd_texts
     assert sorted(map(tuple, found), key=repr) == expected(documents, items)
 
 
-def test_shuffled_seeds_give_the_same(spark, make_documents, odd_texts, monkeypatch):
+def test_shuffled_seeds_and_windows_give_the_same(spark, make_documents, odd_texts, monkeypatch):
     monkeypatch.setattr(d, "BROADCAST_SEEDS", 0)
+    monkeypatch.setattr(d, "BROADCAST_BYTES", 0)
     test_report_equals_search_of_every_position(spark, make_documents, odd_texts)
 
 
