@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmic in the size of a component. Links never outgrow the input and
     stay in tables; only a count and a hash per round reach the caller. No step
     gathers the neighbours of one node: minima are folded before each shuffle,
-    and the joins on a node with many links can be split.
+    and the joins on a node with many links can be split. They are merge joins,
+    as a broadcast in every round would fill the caller's memory.
     """
     current = stored(
         links.where(F.col("a") != F.col("b"))
@@ -38,12 +39,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = current.union(current.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = (
-            both.where(F.col("v") > F.col("u")).join(lowest, "u")
+            both.where(F.col("v") > F.col("u")).join(lowest.hint("merge"), "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         )
         lowest = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (
-            large.join(lowest, "u").where(F.col("v") != F.col("m"))
+            large.join(lowest.hint("merge"), "u").where(F.col("v") != F.col("m"))
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .union(lowest)
         )

@@ -171,7 +171,7 @@ def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_
     )
     repeat = F.row_number().over(Window.partitionBy("_chosen").orderBy("_chosen"))
     return (
-        documents.join(chosen, row_key("doc_id", "text") == F.col("_chosen"))
+        documents.join(chosen.hint("merge"), row_key("doc_id", "text") == F.col("_chosen"))
         .withColumn("_repeat", repeat)
         .where(F.col("_repeat") == 1)
         .select(*documents.columns)
