@@ -109,6 +109,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs ``a`` < ``b`` of different fingerprints with at most ``max_bits`` differing bits.
 
     ``prints`` has distinct values in ``fingerprint``. A pair may come more than once.
+    Both sides of the join grow with ``prints``, so neither is broadcast.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the segments guarantee matches up to {MAX_BITS} bits only")
@@ -116,7 +117,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     filed = prints.mapInPandas(partial(_keys, nearest_only=True), "filed long, a long")
     sought = prints.mapInPandas(partial(_keys, nearest_only=False), "sought long, b long")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return filed.join(sought, (F.col("filed") == F.col("sought")) & (F.col("a") < F.col("b")) & near).select("a", "b")
+    return filed.hint("merge").join(sought, (F.col("filed") == F.col("sought")) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def near_duplicates(
@@ -146,16 +147,16 @@ def near_duplicates(
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     linked = connected_components(fingerprint_links(classes, max_bits)).withColumnRenamed("node", "fingerprint")
     smallest = (
-        linked.join(classes, "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
+        linked.join(classes.hint("merge"), "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
     )
     # In a table of its own, so that the last join can split a fingerprint that many documents share.
     resolved = stored(
-        classes.join(linked.join(smallest, "component"), "fingerprint", "left").select(
+        classes.join(linked.join(smallest.hint("merge"), "component").hint("merge"), "fingerprint", "left").select(
             "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
         ),
         "fingerprint-components",
     )
-    return prints.join(resolved, "fingerprint").select("doc_id", "document", "fingerprint", "component_id")
+    return prints.join(resolved.hint("merge"), "fingerprint").select("doc_id", "document", "fingerprint", "component_id")
 
 
 def one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import xxhash
 
-from pmforge.llm import simhash, vectors
+from pmforge.llm import components, simhash, vectors
 from pmforge.llm.components import connected_components
 
 
@@ -78,6 +78,21 @@ def test_documents_group_and_one_stays(make_documents, odd_texts):
     assert simhash.near_duplicates(make_documents([])).count() == 0
 
 
+def test_near_duplicates_broadcast_nothing_that_grows(make_documents, monkeypatch):
+    plans = []
+
+    def planned(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "stored", lambda df, purpose, store=module.stored: store(planned(df), purpose))
+    text = " ".join(f"word{i}" for i in range(400))
+    planned(simhash.one_per_group(make_documents([(1, text, "a"), (2, text + " end", "a"), (3, "two words", "a")])))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_vectors_link_like_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 64)  # large cells are compared in several blocks
     rng = np.random.default_rng(2)
