@@ -9,20 +9,21 @@ Plan shape, chosen for large inputs:
   description, the historical average, the sequence-rule array) is joined
   while the data is still one row per schedule, before occurrences are
   generated. Those joins move schedules, not occurrences.
-* Schedules are then hash-partitioned by ``pmnum`` into a fixed number of
-  partitions and expanded in place. Expansion multiplies rows by up to a
-  few hundred per schedule; an explicit partition count keeps that growth
-  spread over all cores, where input-size-based partitioning would put all
-  of it in the few tasks that read the (small) schedule table.
-* The only join on the occurrence side is the plan lookup by effective plan,
-  whose other side has one row per (plan, active revision). Spark's adaptive
-  execution broadcasts it when its measured size is small and otherwise
-  splits the partitions of very common plans (skew join).
+* What is per *plan* (revisions, crews, crafts) is gathered into one row per
+  plan and joined to the schedules and their rules as well. An occurrence
+  picks its plan's lines on its own row, so occurrences are never joined.
+* Schedules are then hash-partitioned by ``pmnum`` and expanded in place.
+  Expansion multiplies rows by up to a few hundred per schedule, so the number
+  of partitions grows with the number of schedules, not with their bytes, and
+  a task's share stays the same in larger tables.
+* Reports first aggregate by schedule. That needs no shuffle, as a schedule's
+  occurrences are together already; only those sums are moved.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ from pmforge.operators.actuals import average_actual_hours
 from pmforge.operators.crews import crew_profile, labor_by_craft
 from pmforge.operators.recurrence import expand
 from pmforge.operators.schedules import forecastable_schedules
-from pmforge.operators.sequences import attach_rules, with_effective_plan
+from pmforge.operators.sequences import LINES, attach_rules, with_effective_plan
 
 FORECAST_INPUTS = ("pm", "locations", "jobplan", "joblabor", "pmsequence", "workorder", "labtrans")
 
@@ -50,10 +51,17 @@ FORECAST_COLUMNS = (
 )
 
 
-def _expansion_partitions(df: DataFrame, partitions: int | None) -> int:
+# Schedules expanded by one task at most, on average.
+SCHEDULES_PER_TASK = 5_000
+
+
+def _expansion_partitions(pm: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    usual = int(pm.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Never the usual number itself: Spark would take the join before for the same partitioning, leave this one
+    # out, and merge the join's partitions by their few bytes.
+    return max(usual, math.ceil(pm.count() / SCHEDULES_PER_TASK)) + 1
 
 
 def effective_occurrences(
@@ -63,6 +71,8 @@ def effective_occurrences(
     with_actuals: bool = False,
     until: dt.date | None = None,
     partitions: int | None = None,
+    plans: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Rows of the effective-plan stage: one per occurrence and winning rule row.
 
@@ -70,6 +80,9 @@ def effective_occurrences(
     ``estdur``, ``sequence_interval``, ``effective_jp``, plus ``frequency`` and
     ``frequnit``; with ``details`` the pm descriptive columns and
     ``location_description``; with ``with_actuals`` ``avg_actual_hrs``.
+
+    With ``plans``, each row is joined to the rows of its ``effective_jp`` there;
+    ``how`` is ``left`` or ``inner``. A schedule's rows are all in one partition.
     """
     extra = DETAIL_COLUMNS if details else ()
     sched = forecastable_schedules(
@@ -78,10 +91,17 @@ def effective_occurrences(
     if with_actuals:
         avg = average_actual_hours(t["labtrans"], t["workorder"], p.actuals_since)
         sched = sched.join(avg.select("pmnum", "avg_actual_hrs"), "pmnum", "left")
-    sched = attach_rules(sched, t["pmsequence"])
-    sched = sched.repartition(_expansion_partitions(sched, partitions), "pmnum")
-    occ = expand(sched, p.as_of, p.anchor, p.horizon_end, until=until)
-    return with_effective_plan(occ)
+    lines = None
+    if plans is not None:
+        columns = [c for c in plans.columns if c != "effective_jp"]
+        lines = plans.groupBy(F.col("effective_jp").alias("jpnum")).agg(F.collect_list(F.struct(*columns)).alias(LINES))
+    sched = attach_rules(sched, t["pmsequence"], lines)
+    sched = sched.repartition(_expansion_partitions(t["pm"], partitions), "pmnum")
+    occ = with_effective_plan(expand(sched, p.as_of, p.anchor, p.horizon_end, until=until))
+    if plans is None:
+        return occ
+    each = F.explode(LINES) if how == "inner" else F.explode_outer(LINES)
+    return occ.withColumn("_line", each).select("*", "_line.*").drop("_line", LINES)
 
 
 def effective_job_plan(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
@@ -117,9 +137,7 @@ def scheduled_hours_column() -> F.Column:
 
 def scheduled_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Planned labour hours of each occurrence, rounded to 2 places."""
-    occ = effective_occurrences(t, p).join(
-        _crews_by_effective_plan(t).select("effective_jp", "labor_qty"), "effective_jp", "left"
-    )
+    occ = effective_occurrences(t, p, plans=_crews_by_effective_plan(t).select("effective_jp", "labor_qty"))
     return occ.select(
         "pmnum", "counter", "occurrence_date", "default_jp", "effective_jp",
         "sequence_interval", "labor_qty",
@@ -136,9 +154,8 @@ def blended_hours_column() -> F.Column:
 
 def blended_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Forecast hours per occurrence, preferring the historical average."""
-    occ = effective_occurrences(t, p, with_actuals=True).join(
-        _crews_by_effective_plan(t).select("effective_jp", "labor_qty"), "effective_jp", "left"
-    )
+    crews = _crews_by_effective_plan(t).select("effective_jp", "labor_qty")
+    occ = effective_occurrences(t, p, with_actuals=True, plans=crews)
     return occ.select(
         "pmnum", "counter", "occurrence_date",
         rounded(scheduled_hours_column(), 2).alias("scheduled_hrs"),
@@ -154,7 +171,6 @@ def forecast_rows(
     until: dt.date | None = None,
 ) -> DataFrame:
     """The occurrence forecast, unordered; with ``until``, only occurrences before that date."""
-    occ = effective_occurrences(t, p, details=True, with_actuals=True, until=until, partitions=partitions)
     active = (
         t["jobplan"]
         .where(F.col("status") == "ACTIVE")
@@ -164,7 +180,9 @@ def forecast_rows(
         )
     )
     plans = active.join(_crews_by_effective_plan(t), "effective_jp", "left")
-    joined = occ.join(plans, "effective_jp", "left")
+    joined = effective_occurrences(
+        t, p, details=True, with_actuals=True, until=until, partitions=partitions, plans=plans
+    )
     return joined.select(
         F.col("pmnum").alias("pm_number"),
         F.col("rcglsegment").alias("pm_rc"),
@@ -260,7 +278,7 @@ def craft_contributions(
         .join(active, "jobplanid")
         .select(F.col("jpnum").alias("effective_jp"), "craft", "total_qty")
     )
-    return effective_occurrences(t, p).join(plan_crafts, "effective_jp", how)
+    return effective_occurrences(t, p, plans=plan_crafts, how=how)
 
 
 def craft_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from pmforge.operators import recurrence, schedules
 from pmforge.operators.crews import crew_profile
@@ -79,6 +80,26 @@ def test_hours_are_no_calendar_unit(tables):
     assert forecast.forecast_rows(t, PARAMS).count() == 0
 
 
+def test_occurrences_stay_with_their_schedule(spark, tables):
+    plans = ["BASE", *(f"RULE{n}" for n in range(2, 12))]
+    t = tables(
+        pm=[schedule(1, "WEEKS", "2026-07-06", pmnum=f"P{i}") for i in range(6)], locations=[SITE],
+        pmsequence=[{"pmnum": f"P{i}", "interval": n, "jpnum": f"RULE{n}"} for i in range(6) for n in range(2, 12)],
+        jobplan=[{"jobplanid": i, "jpnum": jpnum, "status": "ACTIVE"} for i, jpnum in enumerate(plans)],
+        joblabor=[{"jobplanid": i, "craft": "FITTER", "quantity": Decimal(1)} for i in range(len(plans))],
+    )
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        rows = forecast.craft_hours(t, PARAMS).select("pmnum", "hours", F.spark_partition_id().alias("part")).collect()
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    assert len(rows) == 6 * 182 and all(r.hours == 2.5 for r in rows)
+    assert len({(r.pmnum, r.part) for r in rows}) == 6
+
+
 def test_largest_firing_rule_gives_the_plan(tables):
     rules = [{"pmnum": "P", "interval": n, "jpnum": plan} for n, plan in ((4, "MINOR"), (13, "MAJOR"), (5, None))]
     t = tables(pm=[schedule(1, "WEEKS", "2026-07-06")], locations=[SITE], jobplan=[PLAN], pmsequence=rules)
