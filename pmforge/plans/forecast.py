@@ -228,13 +228,19 @@ def forecast_hours_by_cost_centre(t: Mapping[str, DataFrame], p: params.Forecast
 
 def location_workload(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Forecast occurrences and hours per location and year."""
-    rows = forecast_rows(t, p)
-    return rows.groupBy("pm_location", F.year("occurrence_date").alias("year")).agg(
-        F.max("pm_location_description").alias("location_description"),
+    by_schedule = forecast_rows(t, p).groupBy(
+        "pm_number", "pm_location", "pm_location_description", F.year("occurrence_date").alias("year")
+    ).agg(
         F.count(F.lit(1)).alias("occurrences"),
+        F.sum("forecast_scheduled_hrs").alias("scheduled_hrs"),
+        F.sum("forecast_avg_actual_hrs").alias("blended_hrs"),
+    )
+    return by_schedule.groupBy("pm_location", "year").agg(
+        F.max("pm_location_description").alias("location_description"),
+        F.sum("occurrences").alias("occurrences"),
         F.countDistinct("pm_number").alias("schedules"),
-        F.sum("forecast_scheduled_hrs").cast("decimal(28,2)").alias("scheduled_hrs"),
-        F.sum("forecast_avg_actual_hrs").cast("decimal(28,2)").alias("blended_hrs"),
+        F.sum("scheduled_hrs").cast("decimal(28,2)").alias("scheduled_hrs"),
+        F.sum("blended_hrs").cast("decimal(28,2)").alias("blended_hrs"),
     ).select(
         "pm_location", "year", "location_description", "occurrences", "schedules",
         "scheduled_hrs", "blended_hrs",
