@@ -312,8 +312,9 @@ def craft_demand_by_week(t: Mapping[str, DataFrame], p: params.ForecastParams) -
 
 def daily_crew_requirements(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Headcount needed per craft on each forecast day."""
-    rows = craft_contributions(t, p)
-    return rows.groupBy(F.to_date("occurrence_date").alias("day"), "craft").agg(
-        F.countDistinct(F.struct("pmnum", "counter")).alias("occurrences"),
-        F.sum("total_qty").cast("decimal(38,4)").alias("headcount"),
+    by_occurrence = craft_contributions(t, p).groupBy(
+        "pmnum", "counter", F.to_date("occurrence_date").alias("day"), "craft"
+    ).agg(F.sum("total_qty").alias("total_qty"))
+    return by_occurrence.groupBy("day", "craft").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("total_qty").cast("decimal(38,4)").alias("headcount")
     )
