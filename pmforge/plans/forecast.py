@@ -302,11 +302,12 @@ def craft_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFra
 
 def craft_demand_by_week(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
     """Forecast labour hours per craft per week (weeks start on Monday)."""
-    rows = craft_contributions(t, p)
     hours = (F.col("total_qty") * F.coalesce(F.col("estdur"), F.lit(0))).cast("double")
-    return rows.groupBy(week_start_monday("occurrence_date").alias("week_start"), "craft").agg(
-        F.countDistinct(F.struct("pmnum", "counter", "occurrence_date")).alias("occurrences"),
-        F.sum(hours).alias("hours"),
+    by_occurrence = craft_contributions(t, p).groupBy("pmnum", "counter", "occurrence_date", "craft").agg(
+        F.sum(hours).alias("hours")
+    )
+    return by_occurrence.groupBy(week_start_monday("occurrence_date").alias("week_start"), "craft").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("hours").alias("hours")
     )
 
 
