@@ -91,8 +91,10 @@ def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
 
     Places are summed by day and then within the day, so no task holds all items of a craft.
     """
+    # Work without a craft has a queue too. Both keys are never null, so one shuffle serves the window and the join.
+    named = [F.coalesce("craft", F.lit("")).alias("_name"), F.col("craft").isNull().alias("_unnamed")]
     queue = items.select(
-        "*", F.to_date("occurrence_date").alias("_day"), week_start_monday("occurrence_date").alias("due_week")
+        "*", *named, F.to_date("occurrence_date").alias("_day"), week_start_monday("occurrence_date").alias("due_week")
     )
     so_far = Window.partitionBy("craft").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
@@ -102,7 +104,7 @@ def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_hours").over(so_far), F.lit(0)).alias("_before"), "_hours",
         )
     )
-    in_day = Window.partitionBy("craft", "_day").orderBy("occurrence_date", "pmnum").rowsBetween(
+    in_day = Window.partitionBy("_name", "_unnamed", "_day").orderBy("occurrence_date", "pmnum").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     by_now = Window.partitionBy("craft").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -123,11 +125,12 @@ def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
         "_all_weeks", lambda w: (w.done >= F.col("_before")) & (w.done_before < F.col("_before") + F.col("_hours"))
     )
     days = days.join(weeks, F.col("_craft").eqNullSafe(F.col("craft")), "left").select(
-        "_craft", "_date", "_before", possible.alias("_weeks")
+        F.coalesce("_craft", F.lit("")).alias("_name"), F.col("_craft").isNull().alias("_unnamed"),
+        F.col("_date").alias("_day"), "_before", possible.alias("_weeks"),
     )
     return (
         queue.withColumn("_in_day", F.sum("hours").over(in_day))
-        .join(days, F.col("craft").eqNullSafe(F.col("_craft")) & (F.col("_day") == F.col("_date")))
+        .join(days, ["_name", "_unnamed", "_day"])
         .select(*items.columns, "due_week", (F.col("_before") + F.col("_in_day")).alias("place"), F.col("_weeks").alias("weeks"))
     )
 
