@@ -10,6 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pmforge.session import scratch_folder
+from pmforge.sources.sinks import write_table
+
 # Times that all occurrences are drawn. The share of draws below a quantile then errs by 0.005 as a rule.
 DRAWS = 2_000
 LOW, HIGH = 0.05, 0.95
@@ -63,9 +66,10 @@ def forecast_ranges(forecast: DataFrame, past: DataFrame) -> DataFrame:
     """
     planned = F.when(F.col("avg_actual_hrs_per_occurrence").isNull(), F.col("forecast_scheduled_hrs"))
     month = F.trunc(F.to_date("occurrence_date"), "month")
-    occurrences = forecast.groupBy("pm_rc", month.alias("month"), "pm_number", planned.alias("planned")).agg(
+    counts = forecast.groupBy("pm_rc", month.alias("month"), "pm_number", planned.alias("planned")).agg(
         F.count(F.lit(1)).alias("occurrences")
     )
+    occurrences = write_table(counts, scratch_folder(forecast.sparkSession, "monthly-occurrences"))
     fixed = (F.col("planned") * UNIT).cast("long")
     drawn = occurrences.join(past.withColumnRenamed("pmnum", "pm_number"), "pm_number", "left").select(
         "pm_rc", "month", "pm_number", "occurrences",
