@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmic in the size of a component. Links never outgrow the input and
     stay in tables; only a count and a hash per round reach the caller. No step
     gathers the neighbours of one node: minima are folded before each shuffle,
-    and the joins on a node with many links can be split. They are merge joins,
+    and the join on a node with many larger neighbours can be split. They are merge joins,
     as a broadcast in every round would fill the caller's memory.
     """
     current = stored(
@@ -38,6 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while now != before and now[0]:
         both = current.union(current.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        lowest = stored(lowest, "component-minima")  # a table can be joined in parts, an aggregate cannot
         large = (
             both.where(F.col("v") > F.col("u")).join(lowest.hint("merge"), "u")
             .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()

@@ -146,10 +146,11 @@ def near_duplicates(
     )
     classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     linked = connected_components(fingerprint_links(classes, max_bits)).withColumnRenamed("node", "fingerprint")
-    smallest = (
-        linked.join(classes.hint("merge"), "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # In tables of their own, so that the joins can split a large component, and a fingerprint that many documents share.
+    smallest = stored(
+        linked.join(classes.hint("merge"), "fingerprint").groupBy("component").agg(F.min("first_id").alias("component_id")),
+        "smallest-ids",
     )
-    # In a table of its own, so that the last join can split a fingerprint that many documents share.
     resolved = stored(
         classes.join(linked.join(smallest.hint("merge"), "component").hint("merge"), "fingerprint", "left").select(
             "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
