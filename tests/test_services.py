@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 from test_forecast_cases import PLAN, SITE, schedule
 
-from pmforge import streaming
+from pmforge import session, streaming
 from pmforge.operators.changes import hours_change_points
 from pmforge.operators.history import time_to_failure_curves
 from pmforge.operators.status import active_schedules_by_day
@@ -130,6 +130,15 @@ def test_visits_take_in_a_week_from_their_first_day(spark):
     }
 
 
+def test_visits_of_more_work_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50, raising=False)
+    work = spark.range(2_000).selectExpr(
+        "concat('L', id % 300) AS pm_location", "date_add(DATE'2026-07-01', int(id % 90)) AS day", "concat('P', id) AS pm_number",
+        "1L AS occurrences", "CAST(1 AS decimal(18,2)) AS hours",
+    )
+    assert visit_bundles(work).rdd.getNumPartitions() == 40
+
+
 def test_status_counts_hold_until_the_next_change(spark):
     rows = [
         ("PM1", "ACTIVE", "2025-03-01"), ("PM1", "INACTIVE", "2025-03-03T10:00"), ("PM2", "DRAFT", "2025-03-02"),
