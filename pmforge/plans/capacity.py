@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pmforge import params
 from pmforge.functions.calendar import week_start_monday
 from pmforge.plans.forecast import craft_contributions
+from pmforge.session import partitions_for
 from pmforge.sources.tables import code
 
 HOURS = "decimal(38,4)"
@@ -81,21 +82,25 @@ def work_items(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFram
     )
 
 
-def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
-    """Items with their ``place`` in the queue of their craft, in hours, and the ``weeks`` in which it may come up.
+DAY = ("_name", "_unnamed", "_day")
+
+
+def _with_day(items: DataFrame) -> DataFrame:
+    """Items with the day and craft of their queue. Work without a craft has a queue too; these keys are never null."""
+    return items.select(
+        "*", F.coalesce("craft", F.lit("")).alias("_name"), F.col("craft").isNull().alias("_unnamed"),
+        F.to_date("occurrence_date").alias("_day"),
+    )
+
+
+def _queued_days(queue: DataFrame, rostered: DataFrame) -> DataFrame:
+    """Each day's place in the queue of a craft, in hours, and the ``_weeks`` in which its items may come up.
 
-    ``items`` is from :func:`work_items`, ``rostered`` from :func:`rostered_hours`. Crews don't
+    ``queue`` is from :func:`_with_day`, ``rostered`` from :func:`rostered_hours`. Crews don't
     start an item before the week it is due in, so hours without work lapse. What a craft has done
     by the end of a week is therefore all its hours so far, less the most that lapsed by then: the
     greatest lead of hours over work due at any earlier week's end: ``done``, and ``done_before`` that week.
-
-    Places are summed by day and then within the day, so no task holds all items of a craft.
     """
-    # Work without a craft has a queue too. Both keys are never null, so one shuffle serves the window and the join.
-    named = [F.coalesce("craft", F.lit("")).alias("_name"), F.col("craft").isNull().alias("_unnamed")]
-    queue = items.select(
-        "*", *named, F.to_date("occurrence_date").alias("_day"), week_start_monday("occurrence_date").alias("due_week")
-    )
     so_far = Window.partitionBy("craft").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = (
         queue.groupBy("craft", "_day").agg(F.sum("hours").alias("_hours"))
@@ -104,12 +109,9 @@ def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_hours").over(so_far), F.lit(0)).alias("_before"), "_hours",
         )
     )
-    in_day = Window.partitionBy("_name", "_unnamed", "_day").orderBy("occurrence_date", "pmnum").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     by_now = Window.partitionBy("craft").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     weeks = (
-        queue.select("craft", F.col("due_week").alias("week"), "hours", F.lit(0).alias("available"))
+        queue.select("craft", week_start_monday("occurrence_date").alias("week"), "hours", F.lit(0).alias("available"))
         .union(rostered.select("craft", "week_start", F.lit(0), F.greatest("available", F.lit(0))))
         .groupBy("craft", "week").agg(F.sum("hours").alias("due"), F.sum("available").alias("available"))
         .withColumn("_offered", F.sum("available").over(by_now))
@@ -124,13 +126,27 @@ def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
     possible = F.filter(
         "_all_weeks", lambda w: (w.done >= F.col("_before")) & (w.done_before < F.col("_before") + F.col("_hours"))
     )
-    days = days.join(weeks, F.col("_craft").eqNullSafe(F.col("craft")), "left").select(
+    return days.join(weeks, F.col("_craft").eqNullSafe(F.col("craft")), "left").select(
         F.coalesce("_craft", F.lit("")).alias("_name"), F.col("_craft").isNull().alias("_unnamed"),
-        F.col("_date").alias("_day"), "_before", possible.alias("_weeks"),
+        F.col("_date").alias("_day"), "_before", "_hours", possible.alias("_weeks"),
     )
+
+
+def _hours_in_day() -> Column:
+    """Hours of a craft's items of one day, up to and with each of them."""
+    in_order = Window.partitionBy(*DAY).orderBy("occurrence_date", "pmnum")
+    return F.sum("hours").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
+    """Items with their ``place`` in the queue of their craft, in hours, and the ``weeks`` in which it may come up.
+
+    Places are summed by day and then within the day, so no task holds all items of a craft.
+    """
+    queue = _with_day(items)
     return (
-        queue.withColumn("_in_day", F.sum("hours").over(in_day))
-        .join(days, ["_name", "_unnamed", "_day"])
+        queue.withColumn("due_week", week_start_monday("occurrence_date")).withColumn("_in_day", _hours_in_day())
+        .join(_queued_days(queue, rostered), list(DAY))
         .select(*items.columns, "due_week", (F.col("_before") + F.col("_in_day")).alias("place"), F.col("_weeks").alias("weeks"))
     )
 
@@ -151,37 +167,54 @@ def crew_assignments(items: DataFrame, workers: DataFrame) -> DataFrame:
     """Hours that each worker spends on each item in each week, with ``workers`` from :func:`worker_weeks`.
 
     Items come in the order of :func:`finish_weeks`, workers by their code; each takes up where the one before
-    left off. So both cut the hours of a craft's week into pieces. Going along the hours once pairs the
-    pieces that lie over each other.
+    left off. So both cut the hours of a craft's day in the queue into pieces. Going along the hours once pairs the
+    pieces that lie over each other. Workers are first dealt to the days they work on, so items are moved only once.
     """
     week = ["week_start", "craft"]
-    rostered = workers.groupBy(*week).agg(F.sum("hours").alias("available"))
-    spent = (
-        _in_queue(items, rostered).select("*", F.explode("weeks").alias("w"))
-        .select(
-            F.col("w.week").alias("week_start"), "craft",
-            (F.greatest(F.col("place") - F.col("hours"), F.col("w.done_before")) - F.col("w.done_before")).alias("start"),
-            (F.least("place", "w.done") - F.col("w.done_before")).alias("end"), F.struct("pmnum", "occurrence_date").alias("item"),
-        )
-        .where(F.col("end") > F.col("start"))
-    )
+    partitions = partitions_for(items)
+    queue = _with_day(items)
+    days = _queued_days(queue, workers.groupBy(*week).agg(F.sum("hours").alias("available")))
     by_code = Window.partitionBy(*week).orderBy("worker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offered = (
-        workers.groupBy(*week, "worker").agg(F.greatest(F.sum("hours"), F.lit(0)).alias("hours")).where(F.col("hours") > 0)
-        .withColumn("end", F.sum("hours").over(by_code))
-        .select(*week, (F.col("end") - F.col("hours")).alias("start"), "end", "worker")
-    )
-    along = Window.partitionBy(*week).orderBy("start")
+        workers.repartition(partitions, *week)
+        .groupBy(*week, "worker").agg(F.greatest(F.sum("hours"), F.lit(0)).alias("hours"))
+        .where(F.col("hours") > 0)
+        .withColumn("until", F.sum("hours").over(by_code))
+        .select(*week, (F.col("until") - F.col("hours")).alias("since"), "until", "worker")
+    )
+    worked = days.select(*DAY, "_before", "_hours", F.explode("_weeks").alias("w")).select(
+        *DAY, F.col("w.week").alias("week_start"), F.when(~F.col("_unnamed"), F.col("_name")).alias("_craft"), "_hours",
+        (F.col("w.done_before") - F.col("_before")).alias("_from"), (F.col("w.done") - F.col("_before")).alias("_to"),
+    )
+    # Hours count from the start of the day's items. A shift lasts until the next one; only a week's last has an end.
+    start = F.greatest(F.col("_from") + F.col("since"), F.lit(0))
+    overlap = start < F.least(F.col("_from") + F.col("until"), "_to", "_hours")
+    # Days and weeks of the crafts are a bounded calendar, workers are not.
+    shifts = offered.join(
+        F.broadcast(worked), (worked.week_start == offered.week_start) & F.col("_craft").eqNullSafe(F.col("craft")) & overlap
+    ).select(
+        *DAY, start.alias("start"), F.when(F.col("_from") + F.col("until") >= F.col("_to"), F.col("_to")).alias("end"),
+        F.struct(worked.week_start, "worker").alias("shift"),
+    )
+    along = Window.partitionBy(*DAY).orderBy("start")
     piece = lambda name: F.last(F.when(F.col(name).isNotNull(), F.struct(name, "end")), ignorenulls=True).over(
         along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        spent.unionByName(offered, allowMissingColumns=True)
-        .select(*week, "start", F.lead("start").over(along).alias("next"), piece("item").alias("i"), piece("worker").alias("w"))
-        .where(F.col("i").isNotNull() & F.col("w").isNotNull())
+        queue.select(*DAY, "pmnum", "occurrence_date", "hours")
+        .unionByName(shifts, allowMissingColumns=True)
+        .repartition(partitions, *DAY)
+        .withColumn("_in_day", _hours_in_day())
+        .select(
+            *DAY, F.when(F.col("shift").isNull(), F.struct("pmnum", "occurrence_date")).alias("item"), "shift", F.coalesce("start", F.col("_in_day") - F.col("hours")).alias("start"),
+            F.when(F.col("shift").isNull(), F.col("_in_day")).otherwise(F.col("end")).alias("end"),
+        )
+        .select(*DAY, "start", F.lead("start").over(along).alias("next"), piece("item").alias("i"), piece("shift").alias("s"))
+        .where(F.col("i").isNotNull() & F.col("s").isNotNull())
         .select(
-            *week, "i.item.pmnum", "i.item.occurrence_date", F.col("w.worker").alias("laborcode"),
-            (F.least("next", "i.end", "w.end") - F.col("start")).cast(HOURS).alias("hours"),
+            "s.shift.week_start", F.when(~F.col("_unnamed"), F.col("_name")).alias("craft"),
+            "i.item.pmnum", "i.item.occurrence_date", F.col("s.shift.worker").alias("laborcode"),
+            (F.least("next", "i.end", "s.end") - F.col("start")).cast(HOURS).alias("hours"),
         )
         .where(F.col("hours") > 0)
     )

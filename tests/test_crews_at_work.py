@@ -61,6 +61,16 @@ def test_workers_take_items_one_after_the_other(spark):
     assert all(total[r.craft, r.pmnum, r.occurrence_date] == r.hours for r in finished.collect() if r.finish_week)
 
 
+def test_items_are_moved_once(spark):
+    items = spark.createDataFrame(
+        [("P1", dt.datetime(2026, 7, 1), "ELEC", D(5))], "pmnum string, occurrence_date timestamp_ntz, craft string, hours decimal(28,4)"
+    )
+    workers = spark.createDataFrame([(MONDAY, "ELEC", "W", D(8))], "week_start date, craft string, worker string, hours decimal(18,4)")
+    plan = crew_assignments(items, workers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Scan ExistingRDD[pmnum")[0].count("Exchange") == 1
+
+
+
 def test_backlog_takes_off_what_was_booked(tables):
     day, later = dt.datetime(2026, 6, 1), dt.datetime(2026, 7, 1)
     order = lambda wonum, pmnum, status, worktype="PM", reported=day: {
