@@ -143,9 +143,11 @@ def expand(
             )
         ),
     )
+    # Exploding the date as an array of one has it worked out once. As a plain column, every use of it below
+    # would repeat the calendar arithmetic.
     dated = generated.withColumn(
         "occurrence_date",
-        add_periods(unit, f * (F.col("_n") - 1), F.col("first_date")),
+        F.explode(F.array(add_periods(unit, f * (F.col("_n") - 1), F.col("first_date")))),
     ).withColumn("counter", (F.col("base_counter") + F.col("_n")).cast("int"))
     d = F.col("occurrence_date")
     end = horizon if until is None else F.least(horizon, date_bound(until))

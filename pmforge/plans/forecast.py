@@ -145,11 +145,11 @@ def scheduled_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> Dat
     )
 
 
-def blended_hours_column() -> F.Column:
-    """The schedule's average actual hours where it has one, else planned hours."""
-    return rounded(
-        F.coalesce(F.col("avg_actual_hrs").cast("decimal(38,8)"), scheduled_hours_column()), 2
-    )
+def blended_hours_column(scheduled: F.Column | None = None) -> F.Column:
+    """The schedule's average actual hours where it has one, else planned hours, ``scheduled`` if at hand."""
+    if scheduled is None:
+        scheduled = scheduled_hours_column()
+    return rounded(F.coalesce(F.col("avg_actual_hrs").cast("decimal(38,8)"), scheduled), 2)
 
 
 def blended_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
@@ -182,7 +182,7 @@ def forecast_rows(
     plans = active.join(_crews_by_effective_plan(t), "effective_jp", "left")
     joined = effective_occurrences(
         t, p, details=True, with_actuals=True, until=until, partitions=partitions, plans=plans
-    )
+    ).withColumn("_scheduled", F.explode(F.array(scheduled_hours_column())))  # worked out once, used twice
     return joined.select(
         F.col("pmnum").alias("pm_number"),
         F.col("rcglsegment").alias("pm_rc"),
@@ -205,9 +205,9 @@ def forecast_rows(
         strict_label(
             F.col("frequency") * F.coalesce(F.col("sequence_interval"), F.lit(1)), F.col("frequnit")
         ).alias("effective_pm_schedule"),
-        rounded(scheduled_hours_column(), 2).alias("forecast_scheduled_hrs"),
+        rounded("_scheduled", 2).alias("forecast_scheduled_hrs"),
         F.col("avg_actual_hrs").alias("avg_actual_hrs_per_occurrence"),
-        blended_hours_column().alias("forecast_avg_actual_hrs"),
+        blended_hours_column(F.col("_scheduled")).alias("forecast_avg_actual_hrs"),
     )
 
 

@@ -118,3 +118,10 @@ def test_later_run_date_gives_subset(spark):
     )
     missing = late.exceptAll(early.where(F.col("occurrence_date") >= F.lit(dt.datetime(2028, 3, 1))))
     assert missing.count() == 0
+
+
+def test_dates_are_worked_out_once(spark):
+    schedules = spark.createDataFrame([], SCHEMAS["pm"])
+    plan = recurrence.expand(schedules, AS_OF)._jdf.queryExecution().optimizedPlan().toString()
+    by_weekday = [line for line in plan.splitlines() if "dayofweek" in line]
+    assert by_weekday and not any("timestampadd" in line.lower() for line in by_weekday)
