@@ -66,7 +66,7 @@ def monthly_hours(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataF
     orders = completed_work_orders(t["workorder"]).groupBy("wonum").agg(F.min("pmnum").alias("pmnum"))
     centres = t["pm"].groupBy("pmnum").agg(F.min("rcglsegment").alias("pm_rc"))
     actual = worked.join(orders, "wonum").join(centres, "pmnum", "left")
-    forecast = forecast_hours_by_cost_centre(t, p)
+    forecast = forecast_hours_by_cost_centre(forecast_rows(t, p))
     series = actual.select("pm_rc", "month", F.lit("actual").alias("type"), "hours").union(
         forecast.select("pm_rc", "month", F.lit("forecast").alias("type"), "blended_hrs")
     )

@@ -18,6 +18,8 @@ Plan shape, chosen for large inputs:
   a task's share stays the same in larger tables.
 * Reports first aggregate by schedule. That needs no shuffle, as a schedule's
   occurrences are together already; only those sums are moved.
+* The forecast in report order deals out schedules by ranges of that order
+  instead. Each task then sorts its own occurrences, and none are moved.
 """
 
 from __future__ import annotations
@@ -73,6 +75,7 @@ def effective_occurrences(
     partitions: int | None = None,
     plans: DataFrame | None = None,
     how: str = "left",
+    ranges_of: tuple[str, ...] = (),
 ) -> DataFrame:
     """Rows of the effective-plan stage: one per occurrence and winning rule row.
 
@@ -83,6 +86,7 @@ def effective_occurrences(
 
     With ``plans``, each row is joined to the rows of its ``effective_jp`` there;
     ``how`` is ``left`` or ``inner``. A schedule's rows are all in one partition.
+    With ``ranges_of``, partitions follow each other in the order of those schedule columns.
     """
     extra = DETAIL_COLUMNS if details else ()
     sched = forecastable_schedules(
@@ -96,7 +100,11 @@ def effective_occurrences(
         columns = [c for c in plans.columns if c != "effective_jp"]
         lines = plans.groupBy(F.col("effective_jp").alias("jpnum")).agg(F.collect_list(F.struct(*columns)).alias(LINES))
     sched = attach_rules(sched, t["pmsequence"], lines)
-    sched = sched.repartition(_expansion_partitions(t["pm"], partitions), "pmnum")
+    partitions = _expansion_partitions(t["pm"], partitions)
+    if ranges_of:
+        sched = sched.repartitionByRange(partitions, *[F.col(c).asc_nulls_first() for c in ranges_of])
+    else:
+        sched = sched.repartition(partitions, "pmnum")
     occ = with_effective_plan(expand(sched, p.as_of, p.anchor, p.horizon_end, until=until))
     if plans is None:
         return occ
@@ -169,8 +177,13 @@ def forecast_rows(
     p: params.ForecastParams,
     partitions: int | None = None,
     until: dt.date | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
-    """The occurrence forecast, unordered; with ``until``, only occurrences before that date."""
+    """The occurrence forecast; with ``until``, only occurrences before that date.
+
+    With ``in_order``, rows come by cost centre, schedule and date. Rows alike in these follow their other
+    columns, so that every run gives the same order.
+    """
     active = (
         t["jobplan"]
         .where(F.col("status") == "ACTIVE")
@@ -181,9 +194,10 @@ def forecast_rows(
     )
     plans = active.join(_crews_by_effective_plan(t), "effective_jp", "left")
     joined = effective_occurrences(
-        t, p, details=True, with_actuals=True, until=until, partitions=partitions, plans=plans
+        t, p, details=True, with_actuals=True, until=until, partitions=partitions, plans=plans,
+        ranges_of=("rcglsegment", "pmnum") if in_order else (),
     ).withColumn("_scheduled", F.explode(F.array(scheduled_hours_column())))  # worked out once, used twice
-    return joined.select(
+    rows = joined.select(
         F.col("pmnum").alias("pm_number"),
         F.col("rcglsegment").alias("pm_rc"),
         F.col("description").alias("pm_description"),
@@ -209,16 +223,15 @@ def forecast_rows(
         F.col("avg_actual_hrs").alias("avg_actual_hrs_per_occurrence"),
         blended_hours_column(F.col("_scheduled")).alias("forecast_avg_actual_hrs"),
     )
+    if not in_order:
+        return rows
+    keys = ("pm_rc", "pm_number", "occurrence_date")
+    others = [c for c in FORECAST_COLUMNS if c not in keys]
+    return rows.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in (*keys, *others)])
 
 
-def in_report_order(rows: DataFrame) -> DataFrame:
-    """Forecast rows by cost centre, schedule and date."""
-    return rows.orderBy(*[F.col(c).asc_nulls_first() for c in ("pm_rc", "pm_number", "occurrence_date")])
-
-
-def forecast_hours_by_cost_centre(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFrame:
-    """Monthly forecast occurrences and hours per cost centre."""
-    rows = forecast_rows(t, p)
+def forecast_hours_by_cost_centre(rows: DataFrame) -> DataFrame:
+    """Monthly occurrences and hours per cost centre in the ``rows`` of :func:`forecast_rows`."""
     return rows.groupBy("pm_rc", F.trunc(F.to_date("occurrence_date"), "month").alias("month")).agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.sum("forecast_scheduled_hrs").cast("decimal(28,2)").alias("scheduled_hrs"),

@@ -9,8 +9,10 @@ from decimal import Decimal
 import pytest
 
 from pmforge import jobs
+from pmforge.params import ForecastParams
+from pmforge.plans import forecast
 from pmforge.plans.capacity import rostered_hours
-from pmforge.sources.reports import publish_report, read_report, report_path
+from pmforge.sources.reports import publish_in_place, publish_report, read_report, report_path
 from pmforge.sources.tables import SCHEMAS
 
 FIRST, SECOND = dt.date(2026, 7, 1), dt.date(2027, 7, 1)
@@ -47,6 +49,49 @@ def test_stored_rows_keep_their_order(spark):
     assert [r.id for r in read_report(spark, name, FIRST, ordered=True).collect()] == expected
 
 
+def test_rows_written_in_place_replace_that_run_date_only(spark):
+    name = f"test-{uuid.uuid4().hex}"
+    rows = spark.range(5_000).selectExpr("id", "hash(id) AS k").repartitionByRange(6, "k").sortWithinPartitions("k")
+    stored = lambda day: [r.id for r in read_report(spark, name, day, ordered=True).collect()]
+    publish_report(spark.range(3), name, FIRST)
+    publish_in_place(rows.where("id < 9"), name, SECOND)
+    returned = publish_in_place(rows, name, FIRST)
+    expected = [r.id for r in rows.orderBy("k").collect()]
+    assert stored(FIRST) == expected and read_report(spark, name, FIRST).columns == ["id", "k"]
+    with pytest.raises(Exception, match="no more"):
+        publish_in_place(rows.selectExpr("if(id = 4999, raise_error('no more'), id) AS id", "k"), name, FIRST)
+    assert stored(FIRST) == expected
+    for none in (rows.where("k = id + 0.5"), rows.where("false"), rows.join(rows.where("id < 0").select("id"), "id")):
+        publish_in_place(rows, name, FIRST)
+        publish_in_place(none, name, FIRST)
+        assert stored(FIRST) == [] and len(stored(SECOND)) == 9
+    assert [r.id for r in returned.collect()] == expected
+
+
+def test_reports_share_one_forecast(spark, tmp_path, tables, monkeypatch):
+    calls, forecast_rows = [], forecast.forecast_rows
+    monkeypatch.setattr(forecast, "forecast_rows", lambda *a, **k: calls.append(a) or forecast_rows(*a, **k))
+    quarterly = {
+        "pmnum": "P", "status": "ACTIVE", "worktype": "PM", "location": "SITE", "pmcounter": 0, "frequency": 3,
+        "frequnit": "MONTHS", "nextdate": dt.datetime(2026, 8, 15), "estdur": Decimal("2.5"),
+    }
+    day = dt.date(2026, 8, 1)
+    for schedules, expected in (([quarterly], (14, 35)), ([], (0, 0))):  # the second replaces the first
+        folder = f"{tmp_path}/{len(schedules)}"
+        for name, table in tables(pm=schedules, locations=[{"location": "SITE", "status": "OPERATING"}]).items():
+            table.write.parquet(f"{folder}/{name}.parquet")
+        found = {r.report: r for r in jobs.publish_reports(spark, folder, day).collect()}
+        forecasted, by_month = found["occurrence_forecast"], found["forecast_hours_by_cost_centre"]
+        assert (forecasted.row_count, forecasted.hours) == (by_month.row_count, by_month.hours) == expected
+    assert len(calls) == 2
+
+
+def test_forecast_is_put_in_order_without_moving_occurrences(spark, tables):
+    plan = forecast.forecast_rows(tables(), ForecastParams(), in_order=True)._jdf.queryExecution().executedPlan().toString()
+    after_last_shuffle = plan.split("Exchange")[0]
+    assert "Sort [pm_rc" in after_last_shuffle and "explode(" in after_last_shuffle
+
+
 def test_published_reports_agree(spark, data_root):
     tables = f"{data_root}/odd"
     found = {r.report: r for r in jobs.publish_reports(spark, tables).collect()}
