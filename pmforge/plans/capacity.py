@@ -85,12 +85,14 @@ def work_items(t: Mapping[str, DataFrame], p: params.ForecastParams) -> DataFram
 DAY = ("_name", "_unnamed", "_day")
 
 
+def _named_craft() -> tuple[Column, Column]:
+    """The craft as two keys that are never null."""
+    return F.coalesce("craft", F.lit("")).alias("_name"), F.col("craft").isNull().alias("_unnamed")
+
+
 def _with_day(items: DataFrame) -> DataFrame:
     """Items with the day and craft of their queue. Work without a craft has a queue too; these keys are never null."""
-    return items.select(
-        "*", F.coalesce("craft", F.lit("")).alias("_name"), F.col("craft").isNull().alias("_unnamed"),
-        F.to_date("occurrence_date").alias("_day"),
-    )
+    return items.select("*", *_named_craft(), F.to_date("occurrence_date").alias("_day"))
 
 
 def _queued_days(queue: DataFrame, rostered: DataFrame) -> DataFrame:
@@ -132,9 +134,9 @@ def _queued_days(queue: DataFrame, rostered: DataFrame) -> DataFrame:
     )
 
 
-def _hours_in_day() -> Column:
-    """Hours of a craft's items of one day, up to and with each of them."""
-    in_order = Window.partitionBy(*DAY).orderBy("occurrence_date", "pmnum")
+def _hours_in_day(day: tuple[str, ...]) -> Column:
+    """Hours of a craft's items of one ``day``, up to and with each of them."""
+    in_order = Window.partitionBy(*day).orderBy("occurrence_date", "pmnum")
     return F.sum("hours").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
@@ -145,7 +147,7 @@ def _in_queue(items: DataFrame, rostered: DataFrame) -> DataFrame:
     """
     queue = _with_day(items)
     return (
-        queue.withColumn("due_week", week_start_monday("occurrence_date")).withColumn("_in_day", _hours_in_day())
+        queue.withColumn("due_week", week_start_monday("occurrence_date")).withColumn("_in_day", _hours_in_day(DAY))
         .join(_queued_days(queue, rostered), list(DAY))
         .select(*items.columns, "due_week", (F.col("_before") + F.col("_in_day")).alias("place"), F.col("_weeks").alias("weeks"))
     )
@@ -170,50 +172,52 @@ def crew_assignments(items: DataFrame, workers: DataFrame) -> DataFrame:
     left off. So both cut the hours of a craft's day in the queue into pieces. Going along the hours once pairs the
     pieces that lie over each other. Workers are first dealt to the days they work on, so items are moved only once.
     """
-    week = ["week_start", "craft"]
     partitions = partitions_for(items)
-    queue = _with_day(items)
-    days = _queued_days(queue, workers.groupBy(*week).agg(F.sum("hours").alias("available")))
-    by_code = Window.partitionBy(*week).orderBy("worker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    available = workers.groupBy("week_start", "craft").agg(F.sum("hours").alias("available"))
+    worked = _queued_days(_with_day(items), available).select(*DAY, "_before", "_hours", F.explode("_weeks").alias("w")).select(
+        F.col("w.week").alias("week_start"), *DAY, "_hours",
+        (F.col("w.done_before") - F.col("_before")).alias("_from"), (F.col("w.done") - F.col("_before")).alias("_to"),
+    )
+    crew = ["week_start", "_name", "_unnamed"]
+    by_code = Window.partitionBy(*crew).orderBy("worker").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offered = (
-        workers.repartition(partitions, *week)
-        .groupBy(*week, "worker").agg(F.greatest(F.sum("hours"), F.lit(0)).alias("hours"))
+        workers.select("week_start", *_named_craft(), "worker", "hours").repartition(partitions, *crew)
+        .groupBy(*crew, "worker").agg(F.greatest(F.sum("hours"), F.lit(0)).alias("hours"))
         .where(F.col("hours") > 0)
         .withColumn("until", F.sum("hours").over(by_code))
-        .select(*week, (F.col("until") - F.col("hours")).alias("since"), "until", "worker")
-    )
-    worked = days.select(*DAY, "_before", "_hours", F.explode("_weeks").alias("w")).select(
-        *DAY, F.col("w.week").alias("week_start"), F.when(~F.col("_unnamed"), F.col("_name")).alias("_craft"), "_hours",
-        (F.col("w.done_before") - F.col("_before")).alias("_from"), (F.col("w.done") - F.col("_before")).alias("_to"),
+        .select(*crew, (F.col("until") - F.col("hours")).alias("since"), "until", "worker")
     )
     # Hours count from the start of the day's items. A shift lasts until the next one; only a week's last has an end.
     start = F.greatest(F.col("_from") + F.col("since"), F.lit(0))
-    overlap = start < F.least(F.col("_from") + F.col("until"), "_to", "_hours")
-    # Days and weeks of the crafts are a bounded calendar, workers are not.
-    shifts = offered.join(
-        F.broadcast(worked), (worked.week_start == offered.week_start) & F.col("_craft").eqNullSafe(F.col("craft")) & overlap
-    ).select(
-        *DAY, start.alias("start"), F.when(F.col("_from") + F.col("until") >= F.col("_to"), F.col("_to")).alias("end"),
-        F.struct(worked.week_start, "worker").alias("shift"),
-    )
-    along = Window.partitionBy(*DAY).orderBy("start")
+    # The hint keeps Spark from broadcasting the workers' weeks, which it takes for as small as the roster.
+    shifts = offered.join(worked.hint("merge"), crew).where(start < F.least(F.col("_from") + F.col("until"), "_to", "_hours")).select(
+        F.when(~F.col("_unnamed"), F.col("_name")).alias("craft"), F.col("_day").cast("timestamp_ntz").alias("occurrence_date"),
+        "week_start", "worker", start.alias("start"),
+        F.when(F.col("_from") + F.col("until") >= F.col("_to"), F.col("_to")).alias("end"),
+    )
+    # Items and shifts are moved with no more than they need; the day follows from the date.
+    day = ("craft", "_day")
+    along = Window.partitionBy(*day).orderBy("start")
     piece = lambda name: F.last(F.when(F.col(name).isNotNull(), F.struct(name, "end")), ignorenulls=True).over(
         along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    is_item = F.col("week_start").isNull()
     return (
-        queue.select(*DAY, "pmnum", "occurrence_date", "hours")
+        items.select("craft", "occurrence_date", "pmnum", "hours")
         .unionByName(shifts, allowMissingColumns=True)
-        .repartition(partitions, *DAY)
-        .withColumn("_in_day", _hours_in_day())
+        .repartition(partitions, "craft", F.to_date("occurrence_date"))
+        .withColumn("_day", F.to_date("occurrence_date"))
+        .withColumn("_in_day", _hours_in_day(day))
         .select(
-            *DAY, F.when(F.col("shift").isNull(), F.struct("pmnum", "occurrence_date")).alias("item"), "shift", F.coalesce("start", F.col("_in_day") - F.col("hours")).alias("start"),
-            F.when(F.col("shift").isNull(), F.col("_in_day")).otherwise(F.col("end")).alias("end"),
+            *day, F.when(is_item, F.struct("pmnum", "occurrence_date")).alias("item"),
+            F.when(~is_item, F.struct("week_start", "worker")).alias("shift"),
+            F.when(is_item, F.col("_in_day") - F.col("hours")).otherwise(F.col("start")).alias("start"),
+            F.when(is_item, F.col("_in_day")).otherwise(F.col("end")).alias("end"),
         )
-        .select(*DAY, "start", F.lead("start").over(along).alias("next"), piece("item").alias("i"), piece("shift").alias("s"))
+        .select(*day, "start", F.lead("start").over(along).alias("next"), piece("item").alias("i"), piece("shift").alias("s"))
         .where(F.col("i").isNotNull() & F.col("s").isNotNull())
         .select(
-            "s.shift.week_start", F.when(~F.col("_unnamed"), F.col("_name")).alias("craft"),
-            "i.item.pmnum", "i.item.occurrence_date", F.col("s.shift.worker").alias("laborcode"),
+            "s.shift.week_start", "craft", "i.item.pmnum", "i.item.occurrence_date", F.col("s.shift.worker").alias("laborcode"),
             (F.least("next", "i.end", "s.end") - F.col("start")).cast(HOURS).alias("hours"),
         )
         .where(F.col("hours") > 0)

@@ -70,6 +70,24 @@ def test_items_are_moved_once(spark):
     assert plan.split("Scan ExistingRDD[pmnum")[0].count("Exchange") == 1
 
 
+def test_items_are_moved_with_four_columns_and_nothing_has_to_be_broadcast(spark):
+    items = spark.createDataFrame(
+        [("P1", dt.datetime(2026, 7, 1, 8), None, D(5))], "pmnum string, occurrence_date timestamp_ntz, craft string, hours decimal(28,4)"
+    )
+    workers = spark.createDataFrame([(MONDAY, None, "W", D(8))], "week_start date, craft string, worker string, hours decimal(18,4)")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = crew_assignments(items, workers)
+        plan = found._jdf.queryExecution().executedPlan()
+        assert [tuple(r) for r in found.collect()] == [(MONDAY, None, "P1", dt.datetime(2026, 7, 1, 8), "W", D(5))]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Broadcast" not in plan.toString()
+    moved = plan.toString().split("Union")[1].splitlines()[1]
+    assert [name for name in ("craft", "occurrence_date", "pmnum", "hours", "_name", "_day") if f"{name}#" in moved] == [
+        "craft", "occurrence_date", "pmnum", "hours"
+    ]
+
 
 def test_backlog_takes_off_what_was_booked(tables):
     day, later = dt.datetime(2026, 6, 1), dt.datetime(2026, 7, 1)
