redundant_schedules: compare each pair once, and fewer pairs

Symptom: With ten times the schedules the query took 13 times the CPU seconds (1.6 to 21.3), as one location holds a twentieth of them.
Evidence: The stage that pairs schedules was the most expensive one. Its join ran twice, once for each direction of a pair; both of its sides were moved separately though they hold the same rows; and common items were counted several times for each candidate.
Fix: Pairs are turned round after the join. Both sides share one shuffle. The places of a shared item in both lists tell how many items two schedules can have in common at most, so most candidates are dropped before their items are compared.
Effect: at 1 GB of input CPU 1044 -> 384 s, shuffle 1.40 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 47 -> 11 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 24609 -> 3552 s, shuffle 8.39 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 906 -> 219 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 1 GB of input CPU 1122 -> 473 s, shuffle 1.40 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 43 -> 17 s, peak JVM execution memory of a task 352 -> 453 MB.

@@ -111,7 +111,7 @@ def redundant_schedules(schedules: DataFrame, threshold: float = REDUNDANT) -> D
     among those of either.
 
     Schedules with the same items are compared once. Of the others, two can only be similar enough if they
-    share one of the rarest items of each, so only schedules that do are compared.
+    share one of the rarest items of each, with enough items after it, so only schedules that do are compared.
     """
     group = ["location", "items"]
     first = F.row_number().over(Window.partitionBy(*group).orderBy("pmnum"))
@@ -125,17 +125,24 @@ def redundant_schedules(schedules: DataFrame, threshold: float = REDUNDANT) -> D
         items.join(seen, ["location", "item"])
         .groupBy("location", "id").agg(F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items"))
         .select("location", "id", F.col("items.item").alias("items"))
-        .select("*", F.explode(F.slice("items", F.lit(1), (size - F.ceil(threshold * size) + 1).cast("int"))).alias("item"))
+        .select("*", F.posexplode(F.slice("items", F.lit(1), (size - F.ceil(threshold * size) + 1).cast("int"))).alias("place", "item"))
     )
-    other = rarest.select("location", "item", F.col("id").alias("other_id"), F.col("items").alias("other_items"))
-    common = F.size(F.array_intersect("items", "other_items"))
+    one, other = rarest.alias("one"), rarest.alias("other")
+    sizes = F.size("one.items") + F.size("other.items")
+    needed = threshold / (1 + threshold) * sizes - ROUNDING
+    # From the first item that two schedules share, all they have in common lies ahead in both.
+    ahead = F.least(F.size("one.items") - F.col("one.place"), F.size("other.items") - F.col("other.place"))
+    common = F.size(F.array_intersect("one.items", "other.items"))
+    same_item = (F.col("one.location") == F.col("other.location")) & (F.col("one.item") == F.col("other.item"))
+    # Exploded as an array of one, the common items are counted once; every use of a plain column would count them again.
     pairs = (
-        rarest.join(other, ["location", "item"])
-        .where((F.col("id") < F.col("other_id")) & (F.least(size, F.size("other_items")) >= threshold * F.greatest(size, F.size("other_items"))))
-        .select("id", "other_id", (common / (size + F.size("other_items") - common)).alias("similarity"))
+        one.join(other, same_item & (F.col("one.id") < F.col("other.id")) & (ahead >= needed))
+        .select(F.col("one.id").alias("id"), F.col("other.id").alias("other_id"), sizes.alias("sizes"), F.explode(F.array(common)).alias("common"))
+        .select("id", "other_id", (F.col("common") / (F.col("sizes") - F.col("common"))).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    both = pairs.union(pairs.select("other_id", "id", "similarity"))
+    turned = F.struct(F.col("other_id").alias("id"), F.col("id").alias("other_id"), "similarity")
+    both = pairs.select(F.inline(F.array(F.struct("id", "other_id", "similarity"), turned)))
     best = both.groupBy("id").agg(F.min(F.struct((-F.col("similarity")).alias("order"), "other_id")).alias("best"))
     twin = F.when(F.col("pmnum") != F.col("id"), F.col("id")).when(F.col("second") != F.col("id"), F.col("second"))
     return (
